@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -94,3 +95,10 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def run_path(spark: SparkSession, tables_root: str, *parts: str) -> str:
+    """A path for this application's outputs: under the shared folder, per
+    input dataset and per application id, so a run only ever replaces files
+    it wrote itself."""
+    return work_path(spark, tables_root, "runs", spark.sparkContext.applicationId, *parts)
