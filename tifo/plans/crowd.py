@@ -199,3 +199,54 @@ def balance(rows: DataFrame, slack: int = 8) -> DataFrame:
 def staffing_balance(spark: SparkSession, root: str, slot: int = -30, slack: int = 8) -> DataFrame:
     """Per match: required staff against rostered staff with a slack of eight."""
     return balance(zone_rows(spark, root, slot), slack).select("match_id", "required", "rostered", "status")
+
+
+SARIMAX_SCHEMA = ("venue_id int, gate_id int, zone string, step int, forecast double, lower double, "
+                  "upper double, actual bigint")
+SEASON = N_SLOTS
+HELD_OUT = N_SLOTS
+MIN_STEPS = 3 * N_SLOTS
+REGRESSORS = ("rain_flag", "rivalry_level", "star_factor")
+
+
+def _sarimax_group(pdf, interval: float):
+    import numpy as np
+    import pandas as pd
+
+    from ..functions.distributions import normal_quantile
+    from ..operators.statespace import fit_sarma_regression
+
+    names = [c.split(" ")[0] for c in SARIMAX_SCHEMA.split(", ")]
+    pdf = pdf.sort_values("step")
+    if len(pdf) < MIN_STEPS:
+        return pd.DataFrame(columns=names)
+    y = pdf["people"].to_numpy(float)
+    X = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(float) for c in REGRESSORS])
+    fc, sd, _params, _ok = fit_sarma_regression(y, X, HELD_OUT, SEASON)
+    z = normal_quantile(0.5 + interval / 2)
+    tail = pdf.iloc[-HELD_OUT:]
+    return pd.DataFrame({"venue_id": tail["venue_id"].to_numpy(), "gate_id": tail["gate_id"].to_numpy(),
+                         "zone": tail["zone"].to_numpy(), "step": tail["step"].to_numpy(), "forecast": fc,
+                         "lower": fc - z * sd, "upper": fc + z * sd, "actual": tail["people"].to_numpy()},
+                        columns=names)
+
+
+def gate_flow_sarimax(spark: SparkSession, root: str, interval: float = 0.90) -> DataFrame:
+    """Per venue, gate and zone series: a seasonal ARIMA (1,0,1)(1,0,1) with
+    season 11 and the match's rain, rivalry and star regressors, fitted on
+    all but the last 11 steps, which it forecasts with an interval.
+
+    One series is one group of ``applyInPandas``; its length is bounded by
+    the venue's matches × 11, and series are spread over all cores.
+    """
+    from ..operators.spread import spread
+    from ..session import ship_package
+
+    ship_package(spark)
+    clean = clean_readings(spark, root)
+    panel = flow_panel(clean, Tables(spark, root).venues)
+    ctx = clean.groupBy("match_id").agg(*[F.max(c).alias(c) for c in REGRESSORS])
+    rows = panel.join(ctx, "match_id").select("venue_id", "gate_id", "zone", "step", "people", *REGRESSORS)
+    keys = ["venue_id", "gate_id", "zone"]
+    return spread(rows, *keys).groupBy(*keys).applyInPandas(lambda pdf: _sarimax_group(pdf, interval),
+                                                            SARIMAX_SCHEMA)
