@@ -61,10 +61,14 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def dataset_key(tables_root: str) -> str:
+    """A short, stable name for an input dataset (its folder)."""
+    return hashlib.md5(tables_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def work_path(spark: SparkSession, tables_root: str, *parts: str) -> str:
     """A path under the shared folder, kept apart per input dataset."""
-    key = hashlib.md5(tables_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return "/".join([shared_dir(spark), "tifo", key, *parts])
+    return "/".join([shared_dir(spark), "tifo", dataset_key(tables_root), *parts])
 
 
 _SHIPPED: set[str] = set()
