@@ -8,12 +8,26 @@ from pyspark.sql import functions as F
 from ..sources.tables import SCHEMAS
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hp) and fs.getFileStatus(hp).isDirectory())
+
+
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table of ``root`` as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Read one table of ``root`` as a file stream with its declared schema.
+
+    The table is ``<root>/<name>.parquet``: either one file, streamed from
+    ``root`` with a file-name filter, or a folder of part files that new
+    parts are added to."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def run_available(writer) -> None:

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import statespace as ss
-from ..plans.revenue import MIN_MONTHS, PERIOD, SOURCES, SPAN_START, structural_fits, totals
+from ..plans.revenue import MIN_MONTHS, PERIOD, SOURCES, SPAN_MONTHS, SPAN_START, structural_fits, totals
 from ..session import run_path, ship_package
 from .common import append_batch_log, latest, run_available, table_stream
 
 OUTPUT_SCHEMA = "venue_id int, month date, level double, slope double, n_months int"
-STATE_SCHEMA = "totals string, filtered int, a array<double>, P array<double>, init array<double>"
+STATE_SCHEMA = ("totals string, filtered int, a array<double>, P array<double>, init array<double>, "
+                "booked int, variances array<double>")
+WATERMARK_DELAY = "1 day"
 
 
 def _month_index(d: dt.date, start: dt.date = SPAN_START) -> int:
@@ -39,59 +41,96 @@ def _month_of(i: int, start: dt.date = SPAN_START) -> dt.date:
     return dt.date(start.year + y, m + 1, 1)
 
 
-def _series(totals_by_month: dict) -> np.ndarray:
-    last = max(int(k) for k in totals_by_month)
+def _month_start_ms(i: int, start: dt.date = SPAN_START) -> int:
+    d = _month_of(i, start)
+    return int(dt.datetime(d.year, d.month, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
+
+
+def _watermark_month(ms, start: dt.date = SPAN_START) -> int:
+    """Index of the month holding the watermark (-1 before there is one)."""
+    if ms is None or ms <= 0:
+        return -1
+    d = dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc).date()
+    return _month_index(dt.date(d.year, d.month, 1), start)
+
+
+def _series(totals_by_month: dict, last: int) -> np.ndarray:
     y = np.zeros(last + 1)
     for k, v in totals_by_month.items():
-        y[int(k)] = v
+        if int(k) <= last:
+            y[int(k)] = v
     return y
 
 
 def _update(key, batches, state):
     venue = int(key[0])
     if state.exists:
-        totals_s, filtered, a, P, init = state.get
+        totals_s, filtered, a, P, init, booked, variances = state.get
         sums = {int(k): v for k, v in json.loads(totals_s).items()}
-        a, P, init = np.array(a), np.array(P), np.array(init) if init is not None else None
+        a = np.array(a) if a is not None else None
+        P = np.array(P) if P is not None else None
+        init = np.array(init) if init is not None else None
+        variances = np.array(variances) if variances is not None else None
     else:
-        sums, filtered, a, P, init = {}, -1, None, None, None
-    variances = None
+        sums, filtered, a, P, init, booked, variances = {}, -1, None, None, None, -1, None
     touched = []
     for pdf in batches:
-        if variances is None and len(pdf):
+        if len(pdf) == 0:
+            continue
+        if variances is None:
             variances = pdf[["var_obs", "var_level", "var_slope", "var_seasonal"]].iloc[0].to_numpy(float)
         for idx, amt in zip(pdf["m"].to_numpy(), pdf["amount_m"].to_numpy()):
             sums[int(idx)] = sums.get(int(idx), 0.0) + float(amt)
             touched.append(int(idx))
+        booked = max(booked, int(pdf["b"].max()))
     if not sums or variances is None or np.any(~np.isfinite(variances)):
         return
-    y = _series(sums)
+    # A month is complete once the stream's booking time (its watermark) has
+    # passed its end. The series runs through the last complete month, or
+    # the last month with entries, within the span.
+    watermark = state.getCurrentWatermarkMs()
+    last = min(max(max(sums), booked - 1, _watermark_month(watermark) - 1), SPAN_MONTHS - 1)
+    if last < SPAN_MONTHS - 1:
+        # Wake up when the next month completes, even without new entries.
+        state.setTimeoutTimestamp(max(_month_start_ms(last + 2), (watermark or 0) + 1))
+
+    def save(filtered_, a_, P_, init_):
+        state.update((json.dumps(sums), filtered_, None if a_ is None else a_.tolist(),
+                      None if P_ is None else P_.reshape(-1).tolist(),
+                      None if init_ is None else init_.tolist(), booked, variances.tolist()))
+
+    if last <= filtered and not touched:
+        save(filtered, a, P, init)
+        return
+    y = _series(sums, last)
     Z, T, RQR, H = ss.structural_system(variances, PERIOD)
     n_init = 2 * PERIOD
-    refilter = (a is None or init is None or len(y) < n_init or min(touched or [len(y)]) <= filtered
-                or min(touched or [len(y)]) < n_init)
+    first_change = min(touched) if touched else filtered + 1
+    refilter = a is None or init is None or first_change <= filtered or first_change < n_init
     if refilter:
         if len(y) < MIN_MONTHS:
-            state.update((json.dumps(sums), -1, None, None, None))
+            save(-1, None, None, None)
             return
         init = ss.trend_initial_state(y, PERIOD, n_init)
-        P0 = np.eye(len(init)) * (float(np.nanvar(y)) or 1.0)
+        P0 = ss.initial_covariance(y, PERIOD, n_init)
         _ll, _st, _p, _v, a_last, P_last = ss.kalman_filter(y, Z, T, RQR, H, init, P0)
     else:
-        a_pred, P_pred = T @ a, T @ P.reshape(len(a), len(a)) @ T.T + RQR
-        rest = y[filtered + 1:]
-        _ll, _st, _p, _v, a_last, P_last = ss.kalman_filter(rest, Z, T, RQR, H, a_pred, P_pred)
-    filtered = len(y) - 1
-    state.update((json.dumps(sums), filtered, a_last.tolist(), P_last.reshape(-1).tolist(), init.tolist()))
-    yield pd.DataFrame([(venue, _month_of(filtered), float(a_last[0]), float(a_last[1]), len(y))],
+        m = len(a)
+        a_pred, P_pred = T @ a, T @ P.reshape(m, m) @ T.T + RQR
+        _ll, _st, _p, _v, a_last, P_last = ss.kalman_filter(y[filtered + 1:], Z, T, RQR, H, a_pred, P_pred)
+    save(len(y) - 1, a_last, P_last, init)
+    yield pd.DataFrame([(venue, _month_of(len(y) - 1), float(a_last[0]), float(a_last[1]), len(y))],
                        columns=["venue_id", "month", "level", "slope", "n_months"])
 
 
 def ledger_amounts(ledger: DataFrame, start: dt.date = SPAN_START) -> DataFrame:
     rows = ledger.withColumn("source", F.lower(F.trim("source"))).where(F.col("source").isin(*SOURCES))
     month = F.trunc("period_month", "month")
+    booked = F.months_between(F.trunc("booked_on", "month"), F.lit(start)).cast("int")
     return rows.select("venue_id", F.months_between(month, F.lit(start)).cast("int").alias("m"),
-                       (F.col("amount_eur") / 1e6).alias("amount_m")).where(F.col("m") >= 0)
+                       booked.alias("b"), F.col("booked_on").cast("timestamp").alias("booked_ts"),
+                       (F.col("amount_eur") / 1e6).alias("amount_m")).where(
+        (F.col("m") >= 0) & (F.col("m") < SPAN_MONTHS))
 
 
 def venue_variances(spark: SparkSession, root: str) -> DataFrame:
@@ -105,9 +144,9 @@ def run_filter_stream(spark: SparkSession, root: str, variances: DataFrame, log_
                       files_per_trigger: int | None = None) -> None:
     ship_package(spark)
     amounts = ledger_amounts(table_stream(spark, root, "revenue_ledger", files_per_trigger))
-    rows = amounts.join(F.broadcast(variances), "venue_id")
+    rows = amounts.join(F.broadcast(variances), "venue_id").withWatermark("booked_ts", WATERMARK_DELAY)
     states = rows.groupBy("venue_id").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
     writer = (states.writeStream.outputMode("update").foreachBatch(append_batch_log(log_dir))
               .option("checkpointLocation", checkpoint_dir))
     run_available(writer)
