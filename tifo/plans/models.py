@@ -109,8 +109,9 @@ def attendance_rows(spark: SparkSession, root: str, status: str = "FINISHED") ->
 
 
 def bounded_attendance(pred: Column, capacity: Column) -> Column:
-    """Clip to [0, capacity] and truncate to whole people."""
-    return F.floor(F.least(F.greatest(pred, F.lit(0.0)), capacity.cast("double"))).cast("long")
+    """Clip to [0, capacity] and truncate to whole people; null stays null."""
+    clipped = F.floor(F.least(F.greatest(pred, F.lit(0.0)), capacity.cast("double"))).cast("long")
+    return F.when(pred.isNotNull(), clipped)
 
 
 def _encode_class(train: DataFrame, rows: DataFrame) -> tuple[DataFrame, LabelCodes]:
