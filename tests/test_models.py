@@ -41,3 +41,21 @@ def test_bounded_attendance_truncates(spark):
     df = spark.createDataFrame([(-5.0, 100), (50.9, 100), (150.0, 100), (None, 100)], "p double, c int")
     got = [r[0] for r in df.select(models.bounded_attendance(F.col("p"), F.col("c"))).collect()]
     assert got == [0, 50, 100, None]
+
+
+def test_sync_plan_lists_missing_and_small_files(spark, scratch):
+    import os
+
+    src, dst = os.path.join(scratch, "shared"), os.path.join(scratch, "local")
+    for rel, size in (("a/model/x.bin", 500), ("a/manifest/m.json", 300), ("b/model/y.bin", 50)):
+        os.makedirs(os.path.dirname(os.path.join(src, rel)), exist_ok=True)
+        with open(os.path.join(src, rel), "wb") as fh:
+            fh.write(b"0" * size)
+    for rel, size in (("a/model/x.bin", 500), ("a/manifest/m.json", 100)):
+        os.makedirs(os.path.dirname(os.path.join(dst, rel)), exist_ok=True)
+        with open(os.path.join(dst, rel), "wb") as fh:
+            fh.write(b"0" * size)
+    got = {r["relative_path"]: r["reason"] for r in bundles.sync_plan(spark, src, dst).collect()}
+    assert got == {"a/manifest/m.json": "too_small", "b/model/y.bin": "missing"}
+    everything = {r["relative_path"] for r in bundles.sync_plan(spark, src, os.path.join(scratch, "none")).collect()}
+    assert everything == {"a/model/x.bin", "a/manifest/m.json", "b/model/y.bin"}

@@ -55,3 +55,37 @@ def catalog(spark: SparkSession, models_root: str) -> DataFrame:
     out = manifests.join(sizes, "model_name", "left")
     return out.select("model_name", "target", "features", F.size("features").cast("int").alias("n_features"),
                       "encoders", F.col("size_bytes").cast("long"))
+
+
+def _qualified(spark: SparkSession, path: str) -> tuple[str, bool]:
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(hp).toString()).rstrip("/"), bool(fs.exists(hp))
+
+
+def file_listing(spark: SparkSession, root: str) -> DataFrame:
+    """(relative_path, path, length) of every file under ``root``; file
+    contents are not read. A missing root lists no files."""
+    prefix, exists = _qualified(spark, root)
+    schema = "relative_path string, path string, length bigint"
+    if not exists:
+        return spark.createDataFrame([], schema)
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select("path", "length"))
+    rel = F.expr(f"substring(path, {len(prefix) + 2})")
+    return files.select(rel.alias("relative_path"), "path", "length").dropDuplicates(["relative_path"])
+
+
+def sync_plan(spark: SparkSession, source_root: str, target_root: str, min_bytes: int = 100) -> DataFrame:
+    """Files of ``source_root`` to copy to ``target_root``: those missing
+    there, or present with at most ``min_bytes`` bytes (an interrupted copy)."""
+    src = file_listing(spark, source_root)
+    dst = file_listing(spark, target_root).select("relative_path", F.col("length").alias("target_length"))
+    target_prefix = target_root.rstrip("/")
+    plan = src.join(dst, "relative_path", "left").where(
+        F.col("target_length").isNull() | (F.col("target_length") <= min_bytes))
+    return plan.select("relative_path", F.col("path").alias("source_path"),
+                       F.concat(F.lit(target_prefix + "/"), F.col("relative_path")).alias("target_path"),
+                       F.col("length").alias("size_bytes"), "target_length",
+                       F.when(F.col("target_length").isNull(), "missing").otherwise("too_small").alias("reason"))
