@@ -1,0 +1,96 @@
+"""Face images: scan folders of face crops, turn them into 48×48 greyscale
+tensors and score them with a supplied seven-class emotion model.
+
+Decoding is Spark's image source; the greyscale and resize step runs per
+Arrow batch in ``mapInPandas`` with numpy; scoring runs the supplied model
+per batch through ``predict_batch_udf``, so the model is loaded once per
+Python worker and never on the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.functions import predict_batch_udf
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..session import ship_package
+from .mood import EMOTION_SCORES, EMOTIONS, UNKNOWN_SCORE
+
+SIZE = 48
+
+
+def scan_images(spark: SparkSession, root: str) -> DataFrame:
+    """JPG and PNG files under ``root`` at any depth; unreadable files are
+    dropped; the label is the capitalised name of the parent folder."""
+    images = (spark.read.format("image").option("dropInvalid", True).option("recursiveFileLookup", "true")
+              .load(root))
+    label = F.initcap(F.regexp_extract("image.origin", r"/([^/]+)/[^/]+$", 1))
+    return images.select(F.col("image.origin").alias("origin"), label.alias("label"), "image")
+
+
+def _to_grey(data: bytes, h: int, w: int, c: int) -> np.ndarray:
+    px = np.frombuffer(data, dtype=np.uint8).reshape(h, w, c).astype(np.float64)
+    if c >= 3:  # stored as BGR(A)
+        return 0.299 * px[:, :, 2] + 0.587 * px[:, :, 1] + 0.114 * px[:, :, 0]
+    return px[:, :, 0]
+
+
+def _resize(grey: np.ndarray, size: int) -> np.ndarray:
+    """Area average when shrinking, nearest pixel when enlarging."""
+    h, w = grey.shape
+    if h >= size and w >= size:
+        rows = (np.arange(h) * size // h)
+        cols = (np.arange(w) * size // w)
+        sums = np.zeros((size, size))
+        counts = np.zeros((size, size))
+        np.add.at(sums, (rows[:, None], cols[None, :]), grey)
+        np.add.at(counts, (rows[:, None], cols[None, :]), 1.0)
+        return sums / counts
+    ri = np.minimum((np.arange(size) + 0.5) * h / size, h - 1).astype(int)
+    ci = np.minimum((np.arange(size) + 0.5) * w / size, w - 1).astype(int)
+    return grey[np.ix_(ri, ci)]
+
+
+def to_tensors(images: DataFrame, size: int = SIZE) -> DataFrame:
+    """Greyscale, resize to size × size and scale to [0, 1]: one float array
+    of size² per image."""
+    ship_package(images.sparkSession)
+    schema = T.StructType([T.StructField("origin", T.StringType()), T.StructField("label", T.StringType()),
+                           T.StructField("pixels", T.ArrayType(T.FloatType()))])
+
+    def convert(batches):
+        for pdf in batches:
+            out = []
+            for origin, label, img in zip(pdf["origin"], pdf["label"], pdf["image"]):
+                grey = _to_grey(img["data"], img["height"], img["width"], img["nChannels"])
+                out.append((origin, label, (_resize(grey, size) / 255.0).astype(np.float32).reshape(-1)))
+            yield pd.DataFrame(out, columns=["origin", "label", "pixels"])
+
+    return images.mapInPandas(convert, schema)
+
+
+def score_tensors(tensors: DataFrame, make_predict_fn: Callable, size: int = SIZE,
+                  batch_size: int = 256) -> DataFrame:
+    """Apply a supplied seven-class model (outputs in the order of
+    ``EMOTIONS``) and add the most likely class, its probability as
+    confidence (4 decimals) and the class's mood score."""
+    predict = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size,
+                                input_tensor_shapes=[[size * size]])
+    probs = tensors.withColumn("probs", predict(F.col("pixels")))
+    best = F.array_max(F.transform(F.arrays_zip(F.col("probs"), F.array(*[F.lit(e) for e in EMOTIONS])),
+                                   lambda z: F.struct(z["probs"].alias("p"), z["1"].alias("c"))))
+    scores = F.create_map(*[v for e, s in EMOTION_SCORES.items() for v in (F.lit(e), F.lit(s))])
+    return probs.select("origin", "label", best["c"].alias("emotion"),
+                        F.round(best["p"].cast("double"), 4).alias("confidence"),
+                        F.coalesce(F.element_at(scores, best["c"]), F.lit(UNKNOWN_SCORE)).cast("double").alias("score"),
+                        "probs")
+
+
+def score_images(spark: SparkSession, images_root: str, make_predict_fn: Callable) -> DataFrame:
+    """Scan, preprocess and score the face images under ``images_root``."""
+    return score_tensors(to_tensors(scan_images(spark, images_root)), make_predict_fn)
