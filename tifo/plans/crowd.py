@@ -24,23 +24,33 @@ N_SLOTS = 11
 SLOTS = tuple(FIRST_SLOT + SLOT_MINUTES * i for i in range(N_SLOTS))
 
 
-def classify_readings(readings: DataFrame) -> DataFrame:
+READING_COLUMNS = ("reading_id", "match_id", "venue_id", "gate_id", "zone", "reading_at", "minutes_to_kickoff",
+                   "people", "rain_flag", "rivalry_level", "star_factor", "received_at")
+
+
+def classify_readings(readings: DataFrame, columns=READING_COLUMNS) -> DataFrame:
     """One row per distinct reading with its normalised zone and a status:
     'quarantined' when people is null or negative or the zone is unknown,
-    else 'clean'. Re-sent readings (same id) count once."""
-    distinct = readings.dropDuplicates(["reading_id"])
+    else 'clean'.
+
+    Re-sent readings are exact copies, so ``distinct()`` over the needed
+    columns removes them exactly; it runs as a hash aggregate with a
+    map-side partial, and only the listed columns are read and shuffled.
+    """
+    distinct = readings.select(*columns).distinct()
     zone = normalise_token(F.col("zone"))
     zone = F.when(zone.isin(*ZONES), zone)
-    faulty = F.col("people").isNull() | (F.col("people") < 0) | F.col("zone_norm").isNull()
-    out = distinct.withColumn("zone_norm", zone)
-    out = out.withColumn("status", F.when(faulty, "quarantined").otherwise("clean"))
-    return out.select("reading_id", "match_id", "venue_id", "gate_id",
-                      F.col("zone_norm").alias("zone"), "reading_at", "minutes_to_kickoff",
-                      "people", "rain_flag", "rivalry_level", "star_factor", "received_at", "status")
+    out = distinct.withColumn("zone", zone)
+    faulty = F.col("people").isNull() | (F.col("people") < 0) | F.col("zone").isNull()
+    return out.withColumn("status", F.when(faulty, "quarantined").otherwise("clean"))
 
 
-def clean_readings(spark: SparkSession, root: str) -> DataFrame:
-    return classify_readings(Tables(spark, root).gate_counts).where(F.col("status") == "clean")
+PANEL_COLUMNS = ("reading_id", "match_id", "venue_id", "gate_id", "zone", "reading_at", "minutes_to_kickoff",
+                 "people")
+
+
+def clean_readings(spark: SparkSession, root: str, columns=READING_COLUMNS) -> DataFrame:
+    return classify_readings(Tables(spark, root).gate_counts, columns).where(F.col("status") == "clean")
 
 
 def slot_of(minutes: Column) -> Column:
@@ -57,9 +67,12 @@ def flow_panel(clean: DataFrame, venues: DataFrame) -> DataFrame:
     """
     rows = clean.withColumn("slot", slot_of(F.col("minutes_to_kickoff")))
     keys = ["match_id", "venue_id", "gate_id", "zone", "slot"]
-    cells = rows.groupBy(*keys).agg(F.sum("people").alias("people"))
-    kickoff = F.timestamp_seconds(F.unix_seconds("reading_at") - 60 * F.col("minutes_to_kickoff"))
-    per_match = rows.groupBy("match_id", "venue_id").agg(F.min(kickoff).alias("kickoff"))
+    kickoff = F.unix_seconds("reading_at") - 60 * F.col("minutes_to_kickoff")
+    # One aggregate of the readings feeds both the cells and the per-match
+    # kick-off, so the readings are scanned and shuffled once.
+    cells = rows.groupBy(*keys).agg(F.sum("people").alias("people"), F.min(kickoff).alias("_kick"))
+    per_match = cells.groupBy("match_id", "venue_id").agg(F.min("_kick").alias("kickoff"))
+    cells = cells.drop("_kick")
     # Ranks run over the per-match table (one row per match), not over readings.
     order = Window.partitionBy("venue_id").orderBy("kickoff", "match_id")
     per_match = per_match.withColumn("_rank", F.row_number().over(order))
@@ -81,7 +94,7 @@ def flow_panel(clean: DataFrame, venues: DataFrame) -> DataFrame:
 def gate_flow_panel(spark: SparkSession, root: str) -> DataFrame:
     """Per match, gate, zone and 15-minute slot: people and arrivals per
     minute from clean readings, the full grid filled."""
-    return flow_panel(clean_readings(spark, root), Tables(spark, root).venues)
+    return flow_panel(clean_readings(spark, root, PANEL_COLUMNS), Tables(spark, root).venues)
 
 
 def arrival_curve_from(panel: DataFrame, band_width: float = 0.12) -> DataFrame:
@@ -117,7 +130,7 @@ def peak_slot(spark: SparkSession, root: str) -> DataFrame:
 
 def zone_one_hot(spark: SparkSession, root: str) -> DataFrame:
     """One 0/1 column per gate zone on clean readings, none dropped."""
-    clean = clean_readings(spark, root)
+    clean = clean_readings(spark, root, ("reading_id", "zone", "people"))
     return clean.select("reading_id", *[(F.col("zone") == z).cast("int").alias(f"zone_{z}") for z in ZONES])
 
 
