@@ -309,8 +309,8 @@ def outcome_predictions(spark: SparkSession, root: str, spec: Boosting = OUTCOME
         learner = GBTClassifier(labelCol=f"is_{c}", maxIter=spec.trees, maxDepth=spec.depth,
                                 stepSize=spec.rate, subsamplingRate=spec.subsample,
                                 featureSubsetStrategy=str(spec.colsample), minInstancesPerNode=spec.min_rows,
-                                seed=spec.seed, probabilityCol=f"p_{c}", rawPredictionCol=f"raw_{c}",
-                                predictionCol=f"pred_{c}")
+                                seed=spec.seed, predictionCol=f"pred_{c}")
+        learner = learner.setProbabilityCol(f"p_{c}").setRawPredictionCol(f"raw_{c}")
         return lambda: (c, pipeline(OUTCOME_FEATURES, learner).fit(train))
 
     fitted = dict(in_parallel([task(c) for c in OUTCOME_CLASSES]))
