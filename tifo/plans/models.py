@@ -193,6 +193,7 @@ def feature_importance(spark: SparkSession, root: str, k: int = 12) -> DataFrame
     rows = [(f, w / total) for f, w in zip(manifest["features"], weights)]
     df = spark.createDataFrame(rows, "feature string, importance double")
     from pyspark.sql import Window
+    # Ranks the model's feature list (a few dozen rows), not data.
     w = Window.orderBy(F.col("importance").desc(), F.col("feature"))
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
         "rank", "feature", "importance")
@@ -235,6 +236,7 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
         scored = scored.unionByName(p)
     per = scored.groupBy("model").agg(*metric_aggs("attendance", "prediction"))
     from pyspark.sql import Window
+    # Ranks one row per contender.
     w = Window.orderBy(F.col("r2").desc_nulls_last(), F.col("model"))
     return per.select("model", "r2", "mae", F.row_number().over(w).cast("int").alias("rank"))
 
@@ -500,10 +502,11 @@ def product_demand_models(spark: SparkSession, root: str, spec: Boosting = DEMAN
     rows = units.drop("venue_id").join(cur, "match_id").withColumns({
         "kickoff_hour": utc_hour("kickoff_at"), "month": F.month("kickoff_at"),
         "rain": F.coalesce((F.col("rain_mm") > 0).cast("int"), F.lit(0)), "class": competition_class()})
-    from pyspark.sql import Window
-    top = Window.partitionBy()
+    # The highest count per category is one aggregate row, broadcast back.
+    tops = rows.agg(*[F.max(c).alias(f"_top_{c}") for c in retail.CATEGORIES]).withColumn("_one", F.lit(1))
+    rows = rows.withColumn("_one", F.lit(1)).join(F.broadcast(tops), "_one")
     for c in retail.CATEGORIES:
-        rows = rows.withColumn(f"d_{c}", 100.0 * F.col(c) / F.max(c).over(top))
+        rows = rows.withColumn(f"d_{c}", 100.0 * F.try_divide(F.col(c), F.col(f"_top_{c}")))
     rows = splits.random_split(rows, "match_id")
     codes = LabelCodes.fit(rows.where(F.col("split") == "train"), ["class"])
     rows = as_doubles(codes.transform(rows), DEMAND_FEATURES).cache()
