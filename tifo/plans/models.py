@@ -315,13 +315,18 @@ def outcome_predictions(spark: SparkSession, root: str, spec: Boosting = OUTCOME
         learner = learner.setProbabilityCol(f"p_{c}").setRawPredictionCol(f"raw_{c}")
         return lambda: (c, pipeline(OUTCOME_FEATURES, learner).fit(train))
 
-    fitted = dict(in_parallel([task(c) for c in OUTCOME_CLASSES]))
-    classes = {r["column"]: r["classes"] for r in codes.classes().collect()}
     base = f"{models_root(spark, root)}/match_outcome"
-    for c, m in fitted.items():
-        bundles.save_bundle(spark, f"{base}_{c}", m, f"match_outcome_{c}", f"label={c}", OUTCOME_FEATURES,
-                            {**classes, "label": sorted(OUTCOME_CLASSES)},
-                            {"learner": "gbt_one_vs_rest", "trees": spec.trees})
+    stored = all(bundles.bundle_exists(spark, f"{base}_{c}") for c in OUTCOME_CLASSES)
+    if stored and spec == OUTCOME_BOOST:
+        # Fitted earlier in this run on the same split: score with the stored models.
+        fitted = {c: bundles.load_bundle(spark, f"{base}_{c}")[0] for c in OUTCOME_CLASSES}
+    else:
+        fitted = dict(in_parallel([task(c) for c in OUTCOME_CLASSES]))
+        classes = {r["column"]: r["classes"] for r in codes.classes().collect()}
+        for c, m in fitted.items():
+            bundles.save_bundle(spark, f"{base}_{c}", m, f"match_outcome_{c}", f"label={c}", OUTCOME_FEATURES,
+                                {**classes, "label": sorted(OUTCOME_CLASSES)},
+                                {"learner": "gbt_one_vs_rest", "trees": spec.trees})
     test = rows.where(F.col("split") == "test").select("match_id", "label", *OUTCOME_FEATURES)
     probs = None
     for c, m in fitted.items():
