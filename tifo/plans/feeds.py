@@ -12,7 +12,7 @@ from ..functions.text import name_key
 from ..functions.timeparts import utc_date
 from ..functions.weather import (CLIMATE_HUMIDITY, CLIMATE_RAIN_PCT, CLIMATE_TEMP_C, CLIMATE_WIND_KPH,
                                  weather_class as classify_weather)
-from ..session import run_path
+from ..session import claim_output, run_path
 from ..sources import feeds
 from ..sources.tables import Tables
 from .matchdata import current_matches
@@ -29,7 +29,7 @@ def quarantine_invalid(spark: SparkSession, root: str, out_dir: str | None = Non
     and return the count per endpoint."""
     docs = Tables(spark, root).feed_documents
     out_dir = out_dir or run_path(spark, root, "feeds", "quarantine")
-    feeds.invalid_documents(docs).write.mode("overwrite").parquet(out_dir)
+    feeds.invalid_documents(docs).write.mode("overwrite").parquet(claim_output(spark, out_dir))
     back = spark.read.parquet(out_dir)
     return back.groupBy("endpoint").agg(F.count(F.lit(1)).cast("long").alias("invalid"))
 

@@ -106,3 +106,22 @@ def run_path(spark: SparkSession, tables_root: str, *parts: str) -> str:
     input dataset and per application id, so a run only ever replaces files
     it wrote itself."""
     return work_path(spark, tables_root, "runs", spark.sparkContext.applicationId, *parts)
+
+
+_CLAIMED: set[tuple[str, str]] = set()
+
+
+def claim_output(spark: SparkSession, path: str) -> str:
+    """Allow writing ``path`` with overwrite only if it does not exist yet or
+    this application wrote it earlier; an existing folder from elsewhere is
+    never replaced. Returns the path."""
+    sc = spark.sparkContext
+    key = (sc.applicationId, path.rstrip("/"))
+    if key not in _CLAIMED:
+        jvm = sc._jvm
+        hp = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hp.getFileSystem(sc._jsc.hadoopConfiguration())
+        if fs.exists(hp):
+            raise FileExistsError(f"{path} exists and was not written by this run; choose a new path")
+        _CLAIMED.add(key)
+    return path

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import claim_output
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()),
     T.StructField("target", T.StringType()),
@@ -23,6 +25,7 @@ MANIFEST_SCHEMA = T.StructType([
 def save_bundle(spark: SparkSession, path: str, model: PipelineModel, name: str, target: str,
                 features: list[str], encoders: dict[str, list[str]] | None = None,
                 metadata: dict | None = None) -> None:
+    claim_output(spark, path)
     model.write().overwrite().save(f"{path}/model")
     meta = {k: v if isinstance(v, str) else json.dumps(v) for k, v in (metadata or {}).items()}
     row = [(name, target, list(features), {k: list(v) for k, v in (encoders or {}).items()}, meta)]
