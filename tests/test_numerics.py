@@ -97,3 +97,19 @@ def test_structural_fit_tracks_the_series_mean():
 def test_nelder_mead_finds_a_quadratic_minimum():
     x, fx, ok = ss.nelder_mead(lambda v: (v[0] - 3) ** 2 + 2 * (v[1] + 1) ** 2, [0.0, 0.0])
     assert ok and x == pytest.approx([3, -1], abs=1e-3)
+
+
+def test_batched_seasonal_arma_equals_one_series_fits():
+    # Three made-up count series of 6 seasons of 11 steps with a seasonal
+    # shape, noise and one regressor.
+    rng = np.random.default_rng(7)
+    n, season = 66, 11
+    shape = np.tile(np.r_[np.linspace(5, 40, 9), 15, 3], n // season)
+    Y = np.maximum(0, shape[None] + rng.normal(0, 4, (3, n))).round()
+    X = np.stack([np.column_stack([np.ones(n), rng.integers(0, 2, n)]) for _ in range(3)])
+    fc, sd, params, _ok = ss.fit_sarma_regressions(Y, X, season, season, max_iter=60)
+    for s in range(3):
+        f1, s1, p1, _ok1 = ss.fit_sarma_regression(Y[s], X[s], season, season, max_iter=60)
+        assert np.allclose(p1["arma"], params[s], atol=1e-8)
+        assert np.allclose(f1, fc[s], atol=1e-6)
+        assert np.allclose(s1, sd[s], atol=1e-6)

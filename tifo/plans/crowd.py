@@ -222,26 +222,39 @@ MIN_STEPS = 3 * N_SLOTS
 REGRESSORS = ("rain_flag", "rivalry_level", "star_factor")
 
 
+# Series of one venue share their steps, so they are fitted together in
+# batches; a venue's gates are split into slices so that no task holds more
+# than this many gates' series.
+GATES_PER_BATCH = 8
+
+
 def _sarimax_group(pdf, interval: float):
     import numpy as np
     import pandas as pd
 
     from ..functions.distributions import normal_quantile
-    from ..operators.statespace import fit_sarma_regression
+    from ..operators.statespace import fit_sarma_regressions
 
     names = [c.split(" ")[0] for c in SARIMAX_SCHEMA.split(", ")]
-    pdf = pdf.sort_values("step")
-    if len(pdf) < MIN_STEPS:
-        return pd.DataFrame(columns=names)
-    y = pdf["people"].to_numpy(float)
-    X = np.column_stack([np.ones(len(pdf))] + [pdf[c].to_numpy(float) for c in REGRESSORS])
-    fc, sd, _params, _ok = fit_sarma_regression(y, X, HELD_OUT, SEASON)
     z = normal_quantile(0.5 + interval / 2)
-    tail = pdf.iloc[-HELD_OUT:]
-    return pd.DataFrame({"venue_id": tail["venue_id"].to_numpy(), "gate_id": tail["gate_id"].to_numpy(),
-                         "zone": tail["zone"].to_numpy(), "step": tail["step"].to_numpy(), "forecast": fc,
-                         "lower": fc - z * sd, "upper": fc + z * sd, "actual": tail["people"].to_numpy()},
-                        columns=names)
+    by_length: dict[int, list] = {}
+    for _key, one in pdf.sort_values(["gate_id", "zone", "step"]).groupby(["gate_id", "zone"], sort=False):
+        if len(one) >= MIN_STEPS:
+            by_length.setdefault(len(one), []).append(one)
+    parts = []
+    for series in by_length.values():
+        Y = np.stack([one["people"].to_numpy(float) for one in series])
+        X = np.stack([np.column_stack([np.ones(len(one))] + [one[c].to_numpy(float) for c in REGRESSORS])
+                      for one in series])
+        fc, sd, _params, _ok = fit_sarma_regressions(Y, X, HELD_OUT, SEASON)
+        for i, one in enumerate(series):
+            tail = one.iloc[-HELD_OUT:]
+            parts.append(pd.DataFrame({
+                "venue_id": tail["venue_id"].to_numpy(), "gate_id": tail["gate_id"].to_numpy(),
+                "zone": tail["zone"].to_numpy(), "step": tail["step"].to_numpy(), "forecast": fc[i],
+                "lower": fc[i] - z * sd[i], "upper": fc[i] + z * sd[i], "actual": tail["people"].to_numpy()},
+                columns=names))
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=names)
 
 
 def gate_flow_sarimax(spark: SparkSession, root: str, interval: float = 0.90) -> DataFrame:
@@ -249,8 +262,11 @@ def gate_flow_sarimax(spark: SparkSession, root: str, interval: float = 0.90) ->
     season 11 and the match's rain, rivalry and star regressors, fitted on
     all but the last 11 steps, which it forecasts with an interval.
 
-    One series is one group of ``applyInPandas``; its length is bounded by
-    the venue's matches × 11, and series are spread over all cores.
+    Each series gets its own fit. The series of a slice of a venue's gates
+    share their steps and form one ``applyInPandas`` group, where one
+    vectorised Kalman filter runs over all of them; the groups (bounded by
+    the slice's gates × 4 zones × the venue's steps) are spread over all
+    cores.
     """
     from ..operators.spread import spread
     from ..session import ship_package
@@ -260,6 +276,7 @@ def gate_flow_sarimax(spark: SparkSession, root: str, interval: float = 0.90) ->
     panel = flow_panel(clean, Tables(spark, root).venues)
     ctx = clean.groupBy("match_id").agg(*[F.max(c).alias(c) for c in REGRESSORS])
     rows = panel.join(ctx, "match_id").select("venue_id", "gate_id", "zone", "step", "people", *REGRESSORS)
-    keys = ["venue_id", "gate_id", "zone"]
+    rows = rows.withColumn("_slice", ((F.col("gate_id") - 1) / GATES_PER_BATCH).cast("int"))
+    keys = ["venue_id", "_slice"]
     return spread(rows, *keys).groupBy(*keys).applyInPandas(lambda pdf: _sarimax_group(pdf, interval),
                                                             SARIMAX_SCHEMA)
