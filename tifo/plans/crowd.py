@@ -57,22 +57,33 @@ def slot_of(minutes: Column) -> Column:
     return (FIRST_SLOT + SLOT_MINUTES * F.floor((minutes - FIRST_SLOT) / SLOT_MINUTES)).cast("int")
 
 
-def flow_panel(clean: DataFrame, venues: DataFrame) -> DataFrame:
+def flow_panel(clean: DataFrame, venues: DataFrame, match_max: tuple[str, ...] = ()) -> DataFrame:
     """The full (match, gate, zone, slot) grid with people, lambda and step.
 
     The grid covers gates 1..gate_count of the match's venue, the four zones
     and the eleven slots, for every match with a clean reading; cells without
     readings hold 0. ``step`` numbers each venue's slots without gaps, matches
-    in kick-off order.
+    in kick-off order. Each column in ``match_max`` is added with its largest
+    value over the match's clean readings.
+
+    The readings are aggregated once, to one row per non-empty cell with the
+    match's kick-off and ``match_max`` columns as partial aggregates. That
+    aggregate feeds both the per-match table that spans the grid and the
+    cells joined into it, so it is checkpointed to the shared folder: the
+    readings are scanned and shuffled once, and the cells (at most the
+    panel's size) are read twice.
     """
+    from ..session import shared_dir
+
     rows = clean.withColumn("slot", slot_of(F.col("minutes_to_kickoff")))
     keys = ["match_id", "venue_id", "gate_id", "zone", "slot"]
     kickoff = F.unix_seconds("reading_at") - 60 * F.col("minutes_to_kickoff")
-    # One aggregate of the readings feeds both the cells and the per-match
-    # kick-off, so the readings are scanned and shuffled once.
-    cells = rows.groupBy(*keys).agg(F.sum("people").alias("people"), F.min(kickoff).alias("_kick"))
-    per_match = cells.groupBy("match_id", "venue_id").agg(F.min("_kick").alias("kickoff"))
-    cells = cells.drop("_kick")
+    cells = rows.groupBy(*keys).agg(F.sum("people").alias("people"), F.min(kickoff).alias("_kick"),
+                                    *[F.max(c).alias(c) for c in match_max])
+    shared_dir(clean.sparkSession)
+    cells = cells.checkpoint()
+    per_match = cells.groupBy("match_id", "venue_id").agg(F.min("_kick").alias("kickoff"),
+                                                         *[F.max(c).alias(c) for c in match_max])
     # Ranks run over the per-match table (one row per match), not over readings.
     order = Window.partitionBy("venue_id").orderBy("kickoff", "match_id")
     per_match = per_match.withColumn("_rank", F.row_number().over(order))
@@ -83,12 +94,12 @@ def flow_panel(clean: DataFrame, venues: DataFrame) -> DataFrame:
             .withColumn("zone", F.explode(F.array(*[F.lit(z) for z in ZONES])))
             .withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(N_SLOTS - 1))))
             .withColumn("slot", (FIRST_SLOT + SLOT_MINUTES * F.col("_i")).cast("int")))
-    panel = grid.join(cells, keys, "left")
+    panel = grid.join(cells.select(*keys, "people"), keys, "left")
     people = F.coalesce(F.col("people"), F.lit(0)).cast("long")
     return panel.select(
         "match_id", F.col("venue_id").cast("int"), F.col("gate_id").cast("int"), "zone", "slot",
         people.alias("people"), (people / SLOT_MINUTES).alias("lambda"),
-        (F.col("_i") + N_SLOTS * (F.col("_rank") - 1)).cast("int").alias("step"))
+        (F.col("_i") + N_SLOTS * (F.col("_rank") - 1)).cast("int").alias("step"), *match_max)
 
 
 def gate_flow_panel(spark: SparkSession, root: str) -> DataFrame:
@@ -173,9 +184,12 @@ def scenario_grid(spark: SparkSession, root: str, gates: int = 6) -> DataFrame:
 
 def staffing(rows: DataFrame) -> DataFrame:
     """Heuristic queue figures per zone row carrying lambda, staff_pred and a
-    roster count c (see the module of jobs for the formulas)."""
+    roster count c (see the module of jobs for the formulas). Rows from
+    ``zone_rows`` also carry staff as an exact fraction, which gives ceilings
+    free of rounding."""
     mu = 1.0 / service_minutes(F.col("zone"))
-    ideal = F.greatest(F.lit(1), F.ceil("staff_pred")).cast("int")
+    staff_ceil = exact_ceil(rows) if STAFF_UNITS in rows.columns else F.ceil("staff_pred")
+    ideal = F.greatest(F.lit(1), staff_ceil).cast("int")
     capacity = F.greatest(F.lit(0.1), F.col("c") * mu)
     out = rows.withColumns({"ideal": ideal, "capacity": capacity})
     out = out.withColumn("rho", F.col("lambda") / F.col("capacity"))
@@ -186,12 +200,32 @@ def staffing(rows: DataFrame) -> DataFrame:
     return out.withColumns({"wait_min": F.round(wait, 1), "queue": queue.cast("int")})
 
 
+# Staff = people / 15 × service minutes is a multiple of 1 / STAFF_DIVISOR:
+# STAFF_UNITS holds people × service minutes in hundredths, an exact integer,
+# so ceilings and floors of staff (and of its sums) do not depend on rounding.
+STAFF_UNITS = "_staff_units"
+STAFF_DIVISOR = 100 * SLOT_MINUTES
+
+
+def service_hundredths(zone: Column) -> Column:
+    pairs = []
+    for z, m in SERVICE_MINUTES.items():
+        pairs += [F.lit(z), F.lit(round(100 * m))]
+    return F.element_at(F.create_map(*pairs), zone)
+
+
+def exact_ceil(rows: DataFrame) -> Column:
+    return F.expr(f"({STAFF_UNITS} + {STAFF_DIVISOR - 1}) div {STAFF_DIVISOR}")
+
+
 def zone_rows(spark: SparkSession, root: str, slot: int = -30) -> DataFrame:
     """Zone rows at one slot: lambda, staff = lambda × service minutes and a
     roster of ceil(staff)."""
     panel = gate_flow_panel(spark, root).where(F.col("slot") == slot)
     staff = F.col("lambda") * service_minutes(F.col("zone"))
-    return panel.withColumn("staff_pred", staff).withColumn("c", F.ceil("staff_pred").cast("int"))
+    units = (F.col("people") * service_hundredths(F.col("zone"))).cast("long")
+    out = panel.withColumns({"staff_pred": staff, STAFF_UNITS: units})
+    return out.withColumn("c", exact_ceil(out).cast("int"))
 
 
 def zone_staffing(spark: SparkSession, root: str, slot: int = -30) -> DataFrame:
@@ -202,7 +236,13 @@ def zone_staffing(spark: SparkSession, root: str, slot: int = -30) -> DataFrame:
 
 
 def balance(rows: DataFrame, slack: int = 8) -> DataFrame:
-    agg = rows.groupBy("match_id").agg(F.floor(F.sum("staff_pred")).cast("long").alias("required"),
+    """Per match: required = floor(Σ staff_pred) (exact when the rows carry
+    staff as a fraction), rostered = Σ c, and the status."""
+    if STAFF_UNITS in rows.columns:
+        required = F.expr(f"floor(sum({STAFF_UNITS}) div {STAFF_DIVISOR})")
+    else:
+        required = F.floor(F.sum("staff_pred"))
+    agg = rows.groupBy("match_id").agg(required.cast("long").alias("required"),
                                        F.sum("c").cast("long").alias("rostered"))
     status = (F.when(F.col("rostered") < F.col("required"), "deficit")
               .when(F.col("rostered") > F.col("required") + slack, "waste").otherwise("balanced"))
@@ -272,10 +312,8 @@ def gate_flow_sarimax(spark: SparkSession, root: str, interval: float = 0.90) ->
     from ..session import ship_package
 
     ship_package(spark)
-    clean = clean_readings(spark, root)
-    panel = flow_panel(clean, Tables(spark, root).venues)
-    ctx = clean.groupBy("match_id").agg(*[F.max(c).alias(c) for c in REGRESSORS])
-    rows = panel.join(ctx, "match_id").select("venue_id", "gate_id", "zone", "step", "people", *REGRESSORS)
+    panel = flow_panel(clean_readings(spark, root), Tables(spark, root).venues, REGRESSORS)
+    rows = panel.select("venue_id", "gate_id", "zone", "step", "people", *REGRESSORS)
     rows = rows.withColumn("_slice", ((F.col("gate_id") - 1) / GATES_PER_BATCH).cast("int"))
     keys = ["venue_id", "_slice"]
     return spread(rows, *keys).groupBy(*keys).applyInPandas(lambda pdf: _sarimax_group(pdf, interval),

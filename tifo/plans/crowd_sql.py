@@ -29,6 +29,10 @@ panel AS (SELECT grid.match_id, grid.venue_id, grid.gate_id::INT AS gate_id, gri
 SERVICE = """CASE zone WHEN 'security' THEN 0.15 WHEN 'retail' THEN 1.0 WHEN 'vip_catering' THEN 1.5
   WHEN 'turnstiles' THEN 0.06 END"""
 
+# Service minutes in hundredths; staff = people × these / 1500 exactly.
+SERVICE_HUNDREDTHS = """CASE zone WHEN 'security' THEN 15 WHEN 'retail' THEN 100 WHEN 'vip_catering' THEN 150
+  WHEN 'turnstiles' THEN 6 END"""
+
 GATE_FLOW_PANEL_SQL = f"WITH {PANEL} SELECT * FROM panel"
 
 ARRIVAL_CURVE_SQL = f"""
@@ -61,9 +65,10 @@ FROM clean
 """
 
 ZONE_ROWS = PANEL + f""",
-zr AS (SELECT *, "lambda" * {SERVICE} AS staff_pred, CAST(ceil("lambda" * {SERVICE}) AS INTEGER) AS c
+zu AS (SELECT *, "lambda" * {SERVICE} AS staff_pred, people * {SERVICE_HUNDREDTHS} AS units
        FROM panel WHERE slot = -30),
-zs AS (SELECT *, greatest(1, CAST(ceil(staff_pred) AS INTEGER)) AS ideal,
+zr AS (SELECT *, CAST((units + 1499) // 1500 AS INTEGER) AS c FROM zu),
+zs AS (SELECT *, greatest(1, CAST((units + 1499) // 1500 AS INTEGER)) AS ideal,
               greatest(0.1, c * (1.0 / {SERVICE})) AS cap FROM zr)"""
 
 ZONE_STAFFING_SQL = f"""
@@ -77,7 +82,7 @@ FROM zs
 
 STAFFING_BALANCE_SQL = f"""
 WITH {ZONE_ROWS},
-b AS (SELECT match_id, CAST(floor(sum(staff_pred)) AS BIGINT) AS required, sum(c)::BIGINT AS rostered
+b AS (SELECT match_id, CAST(sum(units) // 1500 AS BIGINT) AS required, sum(c)::BIGINT AS rostered
       FROM zs GROUP BY ALL)
 SELECT *, CASE WHEN rostered < required THEN 'deficit' WHEN rostered > required + 8 THEN 'waste'
                ELSE 'balanced' END AS status
