@@ -13,6 +13,7 @@ from ..functions.calendar import month_name, snap_slot, weekday_name
 from ..functions.timeparts import utc_date, utc_hour
 from ..operators import splits
 from ..operators.encoding import LabelCodes
+from ..session import shared_dir
 from ..sources.tables import Tables
 from .matchdata import competition_class, current_matches, home_result
 
@@ -220,5 +221,9 @@ def report_from_confusion(conf: DataFrame, classes=RESULT_CLASSES) -> DataFrame:
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and per-class precision, recall, F1 and support of the
-    form-based home result call, with macro and weighted means."""
-    return report_from_confusion(confusion_counts(form_call(spark, root)))
+    form-based home result call, with macro and weighted means.
+
+    The confusion table (at most nine rows) feeds every row of the report,
+    so it is checkpointed: the matches are read and called once."""
+    shared_dir(spark)
+    return report_from_confusion(confusion_counts(form_call(spark, root)).checkpoint())
