@@ -82,6 +82,22 @@ def in_parallel(tasks, workers: int | None = None):
         return list(pool.map(lambda task: task(), tasks))
 
 
+ROWS_PER_PARTITION = 100_000
+
+
+def training_rows(df: DataFrame) -> DataFrame:
+    """Cache the rows models are fitted and scored on, in one partition per
+    ``ROWS_PER_PARTITION`` rows (never more partitions than they have).
+
+    Boosting runs several small jobs per tree, each with a task per
+    partition; on small tables most of that time is task overhead, while
+    large tables keep their partitioning.
+    """
+    df = df.cache()
+    target = max(1, -(-df.count() // ROWS_PER_PARTITION))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+
+
 def metric_aggs(label: str, pred: str) -> list[Column]:
     res = F.col(label) - F.col(pred)
     return [F.count(F.lit(1)).cast("long").alias("n"), F.avg(F.abs(res)).alias("mae"),
@@ -124,7 +140,7 @@ def train_attendance(spark: SparkSession, root: str, spec: Boosting = ATTENDANCE
     store it; returns (scored rows with split, model, manifest encoders)."""
     rows = splits.random_split(attendance_rows(spark, root), "match_id")
     rows, codes = _encode_class(rows.where(F.col("split") == "train"), rows)
-    rows = as_doubles(rows, ATTENDANCE_FEATURES).cache()
+    rows = training_rows(as_doubles(rows, ATTENDANCE_FEATURES))
     model = pipeline(ATTENDANCE_FEATURES, boosted_regressor("attendance", spec)).fit(
         rows.where(F.col("split") == "train"))
     classes = {r["column"]: r["classes"] for r in codes.classes().collect()}
@@ -208,7 +224,7 @@ def model_catalog(spark: SparkSession, root: str) -> DataFrame:
 def _prepared_attendance(spark: SparkSession, root: str) -> DataFrame:
     rows = splits.random_split(attendance_rows(spark, root), "match_id")
     rows, _codes = _encode_class(rows.where(F.col("split") == "train"), rows)
-    return as_doubles(rows, ATTENDANCE_FEATURES).cache()
+    return training_rows(as_doubles(rows, ATTENDANCE_FEATURES))
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +263,7 @@ def cross_validate_attendance(spark: SparkSession, root: str, k: int = 5, seed:
     n, R² and MAE, then means with the population deviation of R²."""
     rows = splits.hash_folds(attendance_rows(spark, root), "match_id", k, seed)
     rows, _codes = _encode_class(rows, rows)
-    rows = as_doubles(rows, ATTENDANCE_FEATURES).cache()
+    rows = training_rows(as_doubles(rows, ATTENDANCE_FEATURES))
 
     def task(fold):
         def run():
@@ -303,8 +319,8 @@ def outcome_predictions(spark: SparkSession, root: str, spec: Boosting = OUTCOME
     (fitted in parallel), probabilities normalised to sum to 1."""
     rows = outcome_rows(spark, root)
     rows, codes = _encode_class(rows.where(F.col("split") == "train"), rows)
-    rows = as_doubles(rows, OUTCOME_FEATURES).withColumns(
-        {f"is_{c}": (F.col("label") == c).cast("double") for c in OUTCOME_CLASSES}).cache()
+    rows = training_rows(as_doubles(rows, OUTCOME_FEATURES).withColumns(
+        {f"is_{c}": (F.col("label") == c).cast("double") for c in OUTCOME_CLASSES}))
     train = rows.where(F.col("split") == "train")
 
     def task(c):
@@ -391,7 +407,7 @@ def fatigue_model(spark: SparkSession, root: str, spec: Boosting = FATIGUE_BOOST
     """Boosted fatigue regression; test MAE and count per range of the actual score."""
     rows = fatigue_rows(spark, root)
     codes = LabelCodes.fit(rows.where(F.col("split") == "train"), ["position"])
-    rows = as_doubles(codes.transform(rows), FATIGUE_FEATURES).cache()
+    rows = training_rows(as_doubles(codes.transform(rows), FATIGUE_FEATURES))
     model = pipeline(FATIGUE_FEATURES, boosted_regressor("fatigue_score", spec)).fit(
         rows.where(F.col("split") == "train"))
     classes = {r["column"]: r["classes"] for r in codes.classes().collect()}
@@ -424,7 +440,7 @@ def lag_fatigue_forecast(spark: SparkSession, root: str, spec: Boosting = LAG_BO
     split = player_jobs.temporal_split(spark, root).select("session_id", "split")
     rows = (lagged.join(sess, "session_id", "left").join(load, "session_id", "left")
             .fillna(0, subset=["sum3"]).join(split, "session_id"))
-    rows = as_doubles(rows, LAG_FEATURES).cache()
+    rows = training_rows(as_doubles(rows, LAG_FEATURES))
     model = pipeline(LAG_FEATURES, boosted_regressor("fatigue_score", spec)).fit(rows.where(F.col("split") == "train"))
     scored = model.transform(rows)
     aggs = metric_aggs("fatigue_score", "prediction")
@@ -449,7 +465,7 @@ def player_value_model(spark: SparkSession, root: str, spec: Boosting = PLAYER_V
         "age", F.floor(F.months_between(F.lit(VALUE_AS_OF).cast("date"), "birth_date") / 12))
     train = rows.where(F.col("market_value_m").isNotNull())
     codes = LabelCodes.fit(train, ["position", "dominant_foot", "nationality"])
-    rows = as_doubles(codes.transform(rows), PLAYER_FEATURES)
+    rows = training_rows(as_doubles(codes.transform(rows), PLAYER_FEATURES))
     model = pipeline(PLAYER_FEATURES, boosted_regressor("market_value_m", spec)).fit(
         rows.where(F.col("market_value_m").isNotNull()))
     classes = {r["column"]: r["classes"] for r in codes.classes().collect()}
@@ -476,7 +492,7 @@ def matchday_sales_model(spark: SparkSession, root: str, spec: Boosting = SALES_
     lines = retail._clean_lines(spark, root).groupBy("match_id").agg(F.sum("amount").alias("sales"))
     train = cur.where(F.col("status") == "FINISHED").join(lines, "match_id")
     codes = LabelCodes.fit(train, ["class"])
-    train = as_doubles(codes.transform(train), SALES_FEATURES)
+    train = training_rows(as_doubles(codes.transform(train), SALES_FEATURES))
     model = pipeline(SALES_FEATURES, boosted_regressor("sales", spec)).fit(train)
     classes = {r["column"]: r["classes"] for r in codes.classes().collect()}
     bundles.save_bundle(spark, f"{models_root(spark, root)}/matchday_sales", model, "matchday_sales", "sales",
@@ -514,7 +530,7 @@ def product_demand_models(spark: SparkSession, root: str, spec: Boosting = DEMAN
         rows = rows.withColumn(f"d_{c}", 100.0 * F.try_divide(F.col(c), F.col(f"_top_{c}")))
     rows = splits.random_split(rows, "match_id")
     codes = LabelCodes.fit(rows.where(F.col("split") == "train"), ["class"])
-    rows = as_doubles(codes.transform(rows), DEMAND_FEATURES).cache()
+    rows = training_rows(as_doubles(codes.transform(rows), DEMAND_FEATURES))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
     def task(c):
@@ -546,7 +562,7 @@ def arrival_rate_model(spark: SparkSession, root: str) -> DataFrame:
     rows = (panel.join(F.broadcast(t.venues.select("venue_id", "capacity")), "venue_id")
             .withColumn("staff", F.col("lambda") * crowd.service_minutes(F.col("zone")))
             .withColumns({f"zone_{z}": (F.col("zone") == z).cast("int") for z in crowd.ZONES}))
-    rows = as_doubles(splits.random_split(rows, "match_id"), ARRIVAL_FEATURES).cache()
+    rows = training_rows(as_doubles(splits.random_split(rows, "match_id"), ARRIVAL_FEATURES))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     specs = []
     for target in ("lambda", "staff"):
