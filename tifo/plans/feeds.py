@@ -89,7 +89,7 @@ def standings_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weather_rows(docs: DataFrame) -> DataFrame:
-    both = feeds.forecast_rows(docs).unionByName(feeds.current_rows(docs))
+    both = feeds.weather_day_rows(docs)
     latest = feeds.latest_copy(both, ["location", "kind", "date"])
     return latest.select("location", "kind", "date", "temp_c", "condition", "rain_pct", "wind_kph",
                          "humidity", "doc_id")

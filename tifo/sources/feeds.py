@@ -83,29 +83,44 @@ def fixture_columns() -> list[Column]:
             F.col("m.status").alias("status")]
 
 
-def forecast_rows(docs: DataFrame) -> DataFrame:
-    valid = valid_documents(docs, ["weather_forecast"])
-    parsed = valid.select("doc_id", "fetched_at", F.from_json("payload", FORECAST_DOC).alias("j"))
-    days = parsed.select("doc_id", "fetched_at", F.col("j.location.name").alias("location"),
-                         F.explode("j.forecast.forecastday").alias("d"))
-    return days.select("doc_id", "fetched_at", "location", F.lit("forecast").alias("kind"),
-                       F.to_date("d.date").alias("date"), F.col("d.day.avgtemp_c").alias("temp_c"),
-                       F.col("d.day.condition.text").alias("condition"),
-                       F.col("d.day.daily_chance_of_rain").cast("int").alias("rain_pct"),
-                       F.col("d.day.maxwind_kph").alias("wind_kph"),
-                       F.col("d.day.avghumidity").cast("int").alias("humidity"))
-
-
-def current_rows(docs: DataFrame) -> DataFrame:
-    valid = valid_documents(docs, ["weather_current"])
-    parsed = valid.select("doc_id", "fetched_at", F.from_json("payload", CURRENT_DOC).alias("j"))
-    return parsed.select("doc_id", "fetched_at", F.col("j.location.name").alias("location"),
-                         F.lit("current").alias("kind"), utc_date("fetched_at").alias("date"),
-                         F.col("j.current.temp_c").alias("temp_c"),
-                         F.col("j.current.condition.text").alias("condition"),
-                         F.lit(None).cast("int").alias("rain_pct"),
-                         F.col("j.current.wind_kph").alias("wind_kph"),
-                         F.col("j.current.humidity").cast("int").alias("humidity"))
+WEATHER_ROW = ("struct<kind:string, date:date, temp_c:double, condition:string, rain_pct:int, "
+               "wind_kph:double, humidity:int>")
+
+
+def _forecast_days(j: Column) -> Column:
+    return F.transform(j["forecast"]["forecastday"], lambda d: F.struct(
+        F.lit("forecast").alias("kind"), F.to_date(d["date"]).alias("date"),
+        d["day"]["avgtemp_c"].alias("temp_c"), d["day"]["condition"]["text"].alias("condition"),
+        d["day"]["daily_chance_of_rain"].cast("int").alias("rain_pct"),
+        d["day"]["maxwind_kph"].alias("wind_kph"), d["day"]["avghumidity"].cast("int").alias("humidity")))
+
+
+def _current_day(j: Column) -> Column:
+    c = j["current"]
+    return F.array(F.struct(
+        F.lit("current").alias("kind"), utc_date("fetched_at").alias("date"), c["temp_c"].alias("temp_c"),
+        c["condition"]["text"].alias("condition"), F.lit(None).cast("int").alias("rain_pct"),
+        c["wind_kph"].alias("wind_kph"), c["humidity"].cast("int").alias("humidity")))
+
+
+def weather_day_rows(docs: DataFrame) -> DataFrame:
+    """One row per location and day of valid weather documents: each day of
+    a forecast document (kind 'forecast'), and the conditions of a current
+    document on its fetch date (kind 'current').
+
+    Both kinds come from one read of the documents: each payload is parsed
+    with the schema of its endpoint and turned into an array of day rows,
+    which is exploded.
+    """
+    valid = valid_documents(docs, ["weather_forecast", "weather_current"])
+    is_forecast = F.col("endpoint") == "weather_forecast"
+    fj = F.from_json("payload", FORECAST_DOC)
+    cj = F.from_json("payload", CURRENT_DOC)
+    location = F.when(is_forecast, fj["location"]["name"]).otherwise(cj["location"]["name"])
+    days = F.when(is_forecast, _forecast_days(fj).cast(f"array<{WEATHER_ROW}>")).otherwise(
+        _current_day(cj).cast(f"array<{WEATHER_ROW}>"))
+    rows = valid.select("doc_id", "fetched_at", location.alias("location"), F.explode(days).alias("d"))
+    return rows.select("doc_id", "fetched_at", "location", "d.*")
 
 
 def standings_rows(docs: DataFrame) -> DataFrame:
