@@ -55,8 +55,9 @@ def fixtures_flatten(spark: SparkSession, root: str, team_id: int = DEFAULT_TEAM
 def home_fixtures_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Per team: its home fixtures, or all its fixtures when it has none."""
     rows = team_fixtures(Tables(spark, root).feed_documents)
-    has_home = rows.groupBy("team_id").agg(F.max("is_home").alias("_any_home"))
-    out = rows.join(has_home, "team_id")
+    # One row per (team, match) after the latest-copy step, so a team's
+    # window is bounded by its fixtures, and the documents are parsed once.
+    out = rows.withColumn("_any_home", F.max("is_home").over(Window.partitionBy("team_id")))
     keep = (F.col("is_home") == 1) | (F.col("_any_home") == 0)
     return out.where(keep).select("team_id", "match_id", "is_home", (F.col("_any_home") == 0).alias("fallback"))
 
