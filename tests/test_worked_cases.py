@@ -174,3 +174,13 @@ def test_scenario_compare_rules(spark):
     assert got["base"] == ("stable", pytest.approx(15.0))
     assert got["up"] == ("gain", pytest.approx(6.0))
     assert got["down"] == ("stable", pytest.approx(14.4))
+
+
+def test_required_staff_is_exact_whatever_the_summation_order(spark):
+    # 2,500 one-person turnstile rows: each needs 1/15 × 0.06 = 0.004 staff,
+    # 10 in total; a running double sum of 0.004 gives 9.99999999999934.
+    rows = (spark.range(2500).select(F.lit(1).cast("long").alias("match_id"), F.lit("turnstiles").alias("zone"),
+                                     F.lit(1).cast("long").alias("people"))
+            .withColumn("lambda", F.col("people") / 15))
+    got = crowd.balance(crowd.with_staff(rows).repartition(7)).collect()
+    assert [(r["required"], r["rostered"]) for r in got] == [(10, 2500)]

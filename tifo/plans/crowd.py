@@ -221,10 +221,15 @@ def exact_ceil(rows: DataFrame) -> Column:
 def zone_rows(spark: SparkSession, root: str, slot: int = -30) -> DataFrame:
     """Zone rows at one slot: lambda, staff = lambda × service minutes and a
     roster of ceil(staff)."""
-    panel = gate_flow_panel(spark, root).where(F.col("slot") == slot)
+    return with_staff(gate_flow_panel(spark, root).where(F.col("slot") == slot))
+
+
+def with_staff(rows: DataFrame) -> DataFrame:
+    """Add staff_pred = lambda × service minutes, the exact staff fraction
+    and a roster c = ceil(staff) to rows carrying zone, people and lambda."""
     staff = F.col("lambda") * service_minutes(F.col("zone"))
     units = (F.col("people") * service_hundredths(F.col("zone"))).cast("long")
-    out = panel.withColumns({"staff_pred": staff, STAFF_UNITS: units})
+    out = rows.withColumns({"staff_pred": staff, STAFF_UNITS: units})
     return out.withColumn("c", exact_ceil(out).cast("int"))
 
 
