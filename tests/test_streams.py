@@ -101,10 +101,14 @@ def test_gate_ingest_restart_keeps_each_reading_once(spark, scratch):
         _add(item)
     readings.ingest_readings(spark, scratch, out, cp)
     readings.ingest_readings(spark, scratch, out, cp)  # nothing new: no change
-    clean = spark.read.parquet(os.path.join(out, "clean"))
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
+    clean = readings.ingested(spark, out, "clean")
+    quarantine = readings.ingested(spark, out, "quarantined")
     both = clean.unionByName(quarantine)
+    assert both.count() == readings.ingested(spark, out).count()
     distinct_ids = spark.read.parquet(os.path.join(src, "gate_counts.parquet")).select("reading_id").distinct().count()
     assert both.count() == distinct_ids
     assert both.select("reading_id").distinct().count() == distinct_ids
-    assert quarantine.where(F.col("status") != "quarantined").count() == 0
+    faulty = F.col("people").isNull() | (F.col("people") < 0) | F.col("zone").isNull()
+    assert quarantine.count() > 0
+    assert quarantine.where(~faulty).count() == 0
+    assert clean.where(faulty).count() == 0

@@ -1,7 +1,8 @@
 """Gate reading ingest as a stream: deduplicate re-sent readings within a
-watermark on arrival time, then append clean readings and quarantined ones
-to two tables. Both outputs use the file sink, whose commit log makes them
-exactly-once across restarts."""
+watermark on arrival time, then append them to one table partitioned by
+status, so clean and quarantined readings land in separate folders. One
+streaming query reads the readings once; the file sink's commit log makes
+the output exactly-once across restarts."""
 
 from __future__ import annotations
 
@@ -27,19 +28,26 @@ def with_status(readings: DataFrame) -> DataFrame:
 
 def ingest_readings(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str,
                     resend_window: str = "6 hours", files_per_trigger: int | None = None) -> None:
-    """Stream gate readings from ``root`` into ``out_dir/clean`` and
-    ``out_dir/quarantine``. Re-sends are exact copies, so they share the
-    arrival time; state for a reading id is kept for ``resend_window`` of
-    arrival time."""
+    """Stream gate readings from ``root`` into ``out_dir/readings``,
+    partitioned by status ('clean' / 'quarantined'). Re-sends are exact
+    copies, so they share the arrival time; state for a reading id is kept
+    for ``resend_window`` of arrival time."""
     stream = table_stream(spark, root, "gate_counts", files_per_trigger)
     deduped = stream.withWatermark("received_at", resend_window).dropDuplicatesWithinWatermark(["reading_id"])
     rows = with_status(deduped).select(*COLUMNS)
-    for status in ("clean", "quarantined"):
-        name = "clean" if status == "clean" else "quarantine"
-        writer = (rows.where(F.col("status") == status).writeStream.format("parquet")
-                  .option("path", f"{out_dir}/{name}")
-                  .option("checkpointLocation", f"{checkpoint_dir}/{name}"))
-        run_available(writer)
+    writer = (rows.writeStream.format("parquet").partitionBy("status")
+              .option("path", f"{out_dir}/readings")
+              .option("checkpointLocation", f"{checkpoint_dir}/readings"))
+    run_available(writer)
+
+
+def ingested(spark: SparkSession, out_dir: str, status: str | None = None) -> DataFrame:
+    """The readings written by ``ingest_readings``, all or those of one
+    status; read through the sink's log, so only committed files count."""
+    rows = spark.read.parquet(f"{out_dir}/readings")
+    if status is not None:
+        rows = rows.where(F.col("status") == status)
+    return rows.select(*COLUMNS)
 
 
 def gate_counts_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +55,4 @@ def gate_counts_ingest(spark: SparkSession, root: str) -> DataFrame:
     quarantined readings together, one row per reading."""
     out_dir = run_path(spark, root, "gate_ingest", "tables")
     ingest_readings(spark, root, out_dir, run_path(spark, root, "gate_ingest", "checkpoints"))
-    clean = spark.read.parquet(f"{out_dir}/clean")
-    quarantine = spark.read.parquet(f"{out_dir}/quarantine")
-    return clean.unionByName(quarantine).select(*COLUMNS)
+    return ingested(spark, out_dir)
