@@ -14,6 +14,7 @@ from ..functions.bands import OPPONENT_VALUE, SLEEP_QUALITY, band
 from ..functions.calendar import month_name, snap_slot, weekday_name
 from ..functions.timeparts import utc_date, utc_hour
 from ..functions.weather import weather_class
+from ..session import shared_dir
 from ..sources import feeds as feed_parse
 from ..sources.tables import Tables
 from . import feeds
@@ -112,19 +113,21 @@ def match_outcome_features(spark: SparkSession, root: str, team_id: int = 1) ->
         F.max_by(F.struct("goals_for", "goals_against", "played"), "doc_id").alias("_s"))
     results = feeds.results_flatten(spark, root).groupBy("team_id").agg(
         F.avg((F.col("outcome") == "W").cast("double")).alias("_form"))
+    # One row per team, joined for the own side and for the rival: it is
+    # checkpointed so the standings and result documents are parsed once.
+    shared_dir(spark)
+    per_team = standings.join(results, "team_id", "full").checkpoint()
     ts = F.to_timestamp("utc")
     # One team's fixtures: the window runs over that team's schedule only.
     rest = Window.partitionBy("team_id").orderBy(ts, "match_id")
     rows = rows.join(own, F.col("team_id") == F.col("own_team_id"), "left").join(
         rival, F.col("rival_id") == F.col("rival_team_id"), "left")
-    rows = (rows.join(standings.select(F.col("team_id").alias("_st_own"), F.col("_s").alias("_so")),
-                      F.col("_st_own") == F.lit(team_id), "left")
-            .join(standings.select(F.col("team_id").alias("_st_riv"), F.col("_s").alias("_sr")),
-                  F.col("_st_riv") == F.col("rival_id"), "left")
-            .join(results.select(F.col("team_id").alias("_rf_own"), F.col("_form").alias("_fo")),
-                  F.col("_rf_own") == F.lit(team_id), "left")
-            .join(results.select(F.col("team_id").alias("_rf_riv"), F.col("_form").alias("_fr")),
-                  F.col("_rf_riv") == F.col("rival_id"), "left"))
+    rows = (rows.join(per_team.select(F.col("team_id").alias("_pt_own"), F.col("_s").alias("_so"),
+                                      F.col("_form").alias("_fo")),
+                      F.col("_pt_own") == F.col("team_id"), "left")
+            .join(per_team.select(F.col("team_id").alias("_pt_riv"), F.col("_s").alias("_sr"),
+                                  F.col("_form").alias("_fr")),
+                  F.col("_pt_riv") == F.col("rival_id"), "left"))
     rows = rows.withColumn("_days", F.datediff(utc_date(ts), F.lag(utc_date(ts)).over(rest)))
 
     def per_game(s: str, col: str) -> Column:
