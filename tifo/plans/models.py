@@ -27,7 +27,7 @@ from ..functions.hashing import portable_hash
 from ..functions.timeparts import utc_hour
 from ..operators import splits
 from ..operators.encoding import LabelCodes
-from ..session import run_path
+from ..session import run_path, shared_dir
 from ..sources import bundles
 from ..sources.tables import Tables
 from . import crowd, econometrics, matchstats, players as player_jobs, retail
@@ -160,7 +160,8 @@ def attendance_model(spark: SparkSession, root: str, gap_limit: float = 0.10) ->
     per = scored.groupBy("split").agg(*metric_aggs("attendance", "prediction"))
     r2 = per.groupBy().agg(F.max(F.when(F.col("split") == "train", F.col("r2"))).alias("_tr"),
                            F.max(F.when(F.col("split") == "test", F.col("r2"))).alias("_te"))
-    out = per.join(F.broadcast(r2), how="inner")
+    # r2 is one row (a global aggregate), joined to the per-split rows on a constant key.
+    out = per.withColumn("_one", F.lit(1)).join(F.broadcast(r2.withColumn("_one", F.lit(1))), "_one")
     return out.select("split", "n", "mae", "rmse", "r2", ((F.col("_tr") - F.col("_te")) > gap_limit).alias("overfit"))
 
 
@@ -489,7 +490,10 @@ def matchday_sales_model(spark: SparkSession, root: str, spec: Boosting = SALES_
     cur = cur.withColumns({"kickoff_hour": utc_hour("kickoff_at"),
                            "rain": F.coalesce((F.col("rain_mm") > 0).cast("int"), F.lit(0)),
                            "class": competition_class()})
-    lines = retail._clean_lines(spark, root).groupBy("match_id").agg(F.sum("amount").alias("sales"))
+    # Sales per match (one row per match), read by the encoder and the
+    # training rows: checkpointed so the sales lines are aggregated once.
+    shared_dir(spark)
+    lines = retail._clean_lines(spark, root).groupBy("match_id").agg(F.sum("amount").alias("sales")).checkpoint()
     train = cur.where(F.col("status") == "FINISHED").join(lines, "match_id")
     codes = LabelCodes.fit(train, ["class"])
     train = training_rows(as_doubles(codes.transform(train), SALES_FEATURES))
@@ -518,7 +522,10 @@ def product_demand_models(spark: SparkSession, root: str, spec: Boosting = DEMAN
     """One boosted model per category predicting its 0-100 demand index;
     test R² and MAE per category and their unweighted means."""
     t = Tables(spark, root)
-    units = retail.category_units(spark, root)
+    # One row per finished match, read by the maxima, the encoder and the
+    # training rows: checkpointed so the sales lines are aggregated once.
+    shared_dir(spark)
+    units = retail.category_units(spark, root).checkpoint()
     cur = current_matches(t.matches).where(F.col("status") == "FINISHED")
     rows = units.drop("venue_id").join(cur, "match_id").withColumns({
         "kickoff_hour": utc_hour("kickoff_at"), "month": F.month("kickoff_at"),
