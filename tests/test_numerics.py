@@ -113,3 +113,17 @@ def test_batched_seasonal_arma_equals_one_series_fits():
         assert np.allclose(p1["arma"], params[s], atol=1e-8)
         assert np.allclose(f1, fc[s], atol=1e-6)
         assert np.allclose(s1, sd[s], atol=1e-6)
+
+
+def test_batched_structural_fits_equal_one_series_fits():
+    # Four made-up monthly series of 36 months: trend, yearly wave, noise.
+    rng = np.random.default_rng(11)
+    t = np.arange(36)
+    Y = np.stack([10 * (i + 1) + 0.2 * t + 3 * np.sin(2 * np.pi * t / 12 + i) + rng.normal(0, 1, 36)
+                  for i in range(4)])
+    Y[2, 5] = np.nan
+    for got, y in zip(ss.fit_structurals(Y, 12, max_iter=80), Y):
+        want = ss.fit_structural(y, 12, max_iter=80)
+        assert np.allclose(got["variances"], want["variances"], rtol=1e-9)
+        assert np.allclose(got["states"], want["states"], atol=1e-9)
+        assert got["converged"] == want["converged"]
