@@ -270,7 +270,7 @@ REGRESSORS = ("rain_flag", "rivalry_level", "star_factor")
 # Series of one venue share their steps, so they are fitted together in
 # batches; a venue's gates are split into slices so that no task holds more
 # than this many gates' series.
-GATES_PER_BATCH = 8
+GATES_PER_BATCH = 12
 
 
 def _sarimax_group(pdf, interval: float):
