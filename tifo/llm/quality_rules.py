@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tifo.llm.tables import read_table, small_side, with_package
-from tifo.llm.words import gram_hashes, mix, span_hashes, text_blocks, word_spans
+from tifo.llm.words import gram_hashes, line_spans, mix, span_hashes, text_blocks, word_spans
 
 RUN_BYTES, BUCKET_BITS = 4, 14
 #: Weight of the corpus in the trusted model, as a share of the trusted runs.
@@ -96,13 +96,9 @@ def block_stats(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     points = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80, dtype=np.int64)))
     chars = np.concatenate(([0], np.cumsum(points[ends] - points[starts])))
 
-    line_starts = np.union1d(offsets[:-1], np.flatnonzero(data == 10) + 1)
-    line_starts = line_starts[line_starts < len(data)]
-    line_ends = np.append(line_starts[1:], len(data))
-    line_ends = line_ends - (data[line_ends - 1] == 10)
+    line_starts, line_ends, row, _ = line_spans(data, offsets)
     full = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)
-    line_starts, line_ends = line_starts[full], line_ends[full]
-    row = np.searchsorted(offsets, line_starts, "right") - 1
+    line_starts, line_ends, row = line_starts[full], line_ends[full], row[full]
     again = _repeats(span_hashes(data, line_starts, line_ends, fold_case=False) ^ salt[row])[1]
 
     covered = np.zeros(len(starts), bool)

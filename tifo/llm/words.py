@@ -123,3 +123,32 @@ def gram_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()):
             found = np.sort(runs[a:b - size + 1] if b - a >= size else gram_hashes(words[a:b], size))
             yield found[np.concatenate(([True], found[1:] != found[:-1]))] if len(found) > 1 else found
+
+
+def line_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, end, row and number within the row of every line of each text."""
+    breaks = np.flatnonzero(data == 10) + 1
+    starts = np.union1d(offsets[:-1], breaks)
+    starts = starts[starts < len(data)]
+    ends = np.append(starts[1:], len(data))[:len(starts)]
+    ends = ends - (data[ends - 1] == 10)
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    number = np.searchsorted(breaks, starts, "right") - np.searchsorted(breaks, offsets[rows], "right")
+    return starts, ends, rows, number
+
+
+class Sequences:
+    """Hashes of word sequences inside a block, from one running sum over its words."""
+
+    def __init__(self, words: np.ndarray) -> None:
+        self.sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * _power_table(_BASE, len(words) + 1)[:-1], out=self.sums[1:])
+        self.shift = _power_table(_BASE_INVERSE, len(words) + 2)
+
+    def raw(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[start]) * self.shift[start]
+
+    def without(self, start: np.ndarray, end: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Raw hash of the words from ``start`` to ``end`` with the one at ``at`` left out."""
+        return ((self.sums[at] - self.sums[start]) * self.shift[start]
+                + (self.sums[end] - self.sums[at + 1]) * self.shift[start + 1])
