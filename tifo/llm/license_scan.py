@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tifo.llm.grams import with_grams, word_array
-from tifo.llm.tables import read_table
+from tifo.llm.tables import read_table, saved
 
 #: Exact phrases and the labels they stand for.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -46,7 +46,7 @@ def license_spans(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     pairs = with_grams(texts, 2).select("doc_id", "text_id", F.posexplode_outer("grams").alias("at", "gram"))
     votes = pairs.join(F.broadcast(templates(docs.sparkSession, phrases, notices)), "gram")  # a fixed list
     text = ["doc_id", "text_id", "template", "label", "exact", "pairs"]
-    starts = (votes.groupBy(*text, (F.col("at") - F.col("place")).alias("start"))
+    starts = saved(votes.groupBy(*text, (F.col("at") - F.col("place")).alias("start"))
               .agg(F.collect_set("place").alias("places"), F.min("at").alias("low"), F.max("at").alias("high")))
     whole = starts.where("exact and size(places) = pairs").select("doc_id", "text_id", "label", "exact", "start", F.lit(1.0).alias("coverage"))
 
