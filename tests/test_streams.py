@@ -91,6 +91,18 @@ def test_revenue_filter_stream_equals_batch_filter(spark, scratch):
         assert got.loc[v, "slope"] == pytest.approx(last.loc[v, "slope"], rel=1e-6, abs=1e-9)
 
 
+def test_gate_ingest_keeps_readings_of_an_older_file(spark, scratch):
+    src = tables("odd")
+    _folder, staged = _split_table(src, "gate_counts", scratch, "received_at", 2)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    for item in reversed(staged):
+        _add(item)
+        readings.ingest_readings(spark, scratch, out, cp)
+    ids = spark.read.parquet(os.path.join(src, "gate_counts.parquet")).select("reading_id").distinct().count()
+    found = readings.ingested(spark, out)
+    assert found.count() == found.select("reading_id").distinct().count() == ids
+
+
 def test_gate_ingest_restart_keeps_each_reading_once(spark, scratch):
     src = tables("odd")
     _folder, staged = _split_table(src, "gate_counts", scratch, "received_at", 3)

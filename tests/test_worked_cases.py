@@ -151,7 +151,8 @@ def test_ensemble_weights_example(spark):
                                      "mae double")
     out = revenue.combine(df).first()
     assert out["forecast"] == pytest.approx(110.0)
-    assert out["hi95"] - out["forecast"] == pytest.approx(1.959964, abs=1e-5)
+    assert out["hi95"] - out["forecast"] == pytest.approx(1.96, abs=1e-9)
+    assert out["forecast"] - out["lo80"] == pytest.approx(1.2816, abs=1e-9)
 
 
 def test_scenario_factor_example(spark):

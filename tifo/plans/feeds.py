@@ -47,8 +47,10 @@ def team_fixtures(docs: DataFrame, team_id: int | None = None) -> DataFrame:
 
 def fixtures_flatten(spark: SparkSession, root: str, team_id: int = DEFAULT_TEAM) -> DataFrame:
     """Fixture and result documents as one row per match seen from one team.
-    Invalid payloads are skipped, counted and quarantined."""
-    quarantine_invalid(spark, root)
+    Invalid payloads are skipped and quarantined, with their count per endpoint
+    in a table beside them."""
+    counts = claim_output(spark, run_path(spark, root, "feeds", "quarantine_counts"))
+    quarantine_invalid(spark, root).write.mode("overwrite").parquet(counts)
     return team_fixtures(Tables(spark, root).feed_documents, team_id).drop("team_id")
 
 
@@ -118,10 +120,10 @@ def weather_enrich(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_O
         "date", utc_date("kickoff_at"))
     fc = weather_rows(t.feed_documents).where(F.col("kind") == "forecast").select(
         F.col("location").alias("city"), "date", F.col("temp_c").alias("f_temp"),
-        F.col("rain_pct").alias("f_rain"), F.col("wind_kph").alias("f_wind"), F.col("humidity").alias("f_hum"))
+        F.col("rain_pct").alias("f_rain"), F.col("wind_kph").alias("f_wind"), F.col("humidity").alias("f_hum"), F.lit(True).alias("covered"))
     ahead = F.datediff(F.col("date"), F.lit(as_of))
     out = rows.join(fc, ["city", "date"], "left")
-    use = (ahead >= 0) & (ahead <= FORECAST_DAYS) & F.col("f_temp").isNotNull()
+    use = (ahead >= 0) & (ahead <= FORECAST_DAYS) & F.col("covered").isNotNull()
     climate = F.element_at(F.array(*[F.lit(float(v)) for v in CLIMATE_TEMP_C]), F.month("date"))
     return out.select(
         "match_id", "city",

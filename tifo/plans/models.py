@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import KICKOFF_SLOTS, snap_slot
 from ..functions.hashing import portable_hash
-from ..functions.timeparts import utc_hour
+from ..functions.timeparts import utc_date, utc_hour
 from ..operators import splits
 from ..operators.encoding import LabelCodes
 from ..session import run_path, shared_dir
@@ -64,18 +64,27 @@ def boosted_regressor(label: str, spec: Boosting) -> GBTRegressor:
                         minInstancesPerNode=spec.min_rows, seed=spec.seed, lossType="squared")
 
 
-def pipeline(features: list[str], learner) -> Pipeline:
-    """Mean imputation of numeric features, assembly, then the learner."""
+def preparation(features: list[str]) -> list:
+    """Mean imputation of numeric features and their assembly."""
     filled = [f"{c}__f" for c in features]
-    return Pipeline(stages=[Imputer(inputCols=features, outputCols=filled, strategy="mean"),
-                            VectorAssembler(inputCols=filled, outputCol="features", handleInvalid="keep"),
-                            learner])
+    return [Imputer(inputCols=features, outputCols=filled, strategy="mean"),
+            VectorAssembler(inputCols=filled, outputCol="features", handleInvalid="keep")]
+
+
+def pipeline(features: list[str], learner) -> Pipeline:
+    """Preparation, then the learner."""
+    return Pipeline(stages=[*preparation(features), learner])
 
 
 def as_doubles(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in cols})
 
 
+def kickoff_slot() -> Column:
+    """Hour of the kick-off slot nearest to ``kickoff_at``."""
+    return F.substring(snap_slot(utc_hour("kickoff_at")), 1, 2).cast("int")
+
+
 def in_parallel(tasks, workers: int | None = None):
     """Run independent fitting callables from parallel driver threads."""
     with ThreadPoolExecutor(max_workers=workers or len(tasks) or 1) as pool:
@@ -315,9 +324,11 @@ def outcome_rows(spark: SparkSession, root: str) -> DataFrame:
     return splits.stratified_split(rows, "label", "match_id")
 
 
-def outcome_predictions(spark: SparkSession, root: str, spec: Boosting = OUTCOME_BOOST) -> DataFrame:
+def outcome_predictions(spark: SparkSession, root: str, spec: Boosting = OUTCOME_BOOST,
+                        use_stored: bool = False) -> DataFrame:
     """Test rows of the outcome classifier: one binary boosted model per class
-    (fitted in parallel), probabilities normalised to sum to 1."""
+    (fitted in parallel), probabilities normalised to sum to 1. With
+    ``use_stored``, models stored earlier in this run are not fitted again."""
     rows = outcome_rows(spark, root)
     rows, codes = _encode_class(rows.where(F.col("split") == "train"), rows)
     rows = training_rows(as_doubles(rows, OUTCOME_FEATURES).withColumns(
@@ -333,9 +344,7 @@ def outcome_predictions(spark: SparkSession, root: str, spec: Boosting = OUTCOME
         return lambda: (c, pipeline(OUTCOME_FEATURES, learner).fit(train))
 
     base = f"{models_root(spark, root)}/match_outcome"
-    stored = all(bundles.bundle_exists(spark, f"{base}_{c}") for c in OUTCOME_CLASSES)
-    if stored and spec == OUTCOME_BOOST:
-        # Fitted earlier in this run on the same split: score with the stored models.
+    if use_stored and all(bundles.bundle_exists(spark, f"{base}_{c}") for c in OUTCOME_CLASSES):
         fitted = {c: bundles.load_bundle(spark, f"{base}_{c}")[0] for c in OUTCOME_CLASSES}
     else:
         fitted = dict(in_parallel([task(c) for c in OUTCOME_CLASSES]))
@@ -371,7 +380,7 @@ def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
 def calibration(spark: SparkSession, root: str) -> DataFrame:
     """Per class: mean predicted probability against observed frequency on
     the outcome classifier's test split."""
-    out = outcome_predictions(spark, root)
+    out = outcome_predictions(spark, root, use_stored=True)
     parts = [out.agg(F.lit(c).alias("class"), F.count(F.lit(1)).cast("long").alias("n"),
                      F.avg(f"prob_{c}").alias("mean_prob"),
                      F.avg((F.col("label") == c).cast("double")).alias("observed")) for c in OUTCOME_CLASSES]
@@ -479,7 +488,7 @@ def player_value_model(spark: SparkSession, root: str, spec: Boosting = PLAYER_V
 
 # ------------------------------------------------------------- matchday sales
 
-SALES_FEATURES = ["attendance", "kickoff_hour", "importance", "rain", "temperature_c", "capacity", "class_code"]
+SALES_FEATURES = ["attendance", "kickoff_slot", "importance", "rain", "temperature_c", "capacity", "class_code"]
 
 
 def matchday_sales_model(spark: SparkSession, root: str, spec: Boosting = SALES_BOOST) -> DataFrame:
@@ -487,7 +496,7 @@ def matchday_sales_model(spark: SparkSession, root: str, spec: Boosting = SALES_
     per head (over the regression's predicted attendance) for scheduled matches."""
     t = Tables(spark, root)
     cur = current_matches(t.matches).join(F.broadcast(t.venues.select("venue_id", "capacity")), "venue_id")
-    cur = cur.withColumns({"kickoff_hour": utc_hour("kickoff_at"),
+    cur = cur.withColumns({"kickoff_slot": kickoff_slot(),
                            "rain": F.coalesce((F.col("rain_mm") > 0).cast("int"), F.lit(0)),
                            "class": competition_class()})
     # Sales per match (one row per match), read by the encoder and the
@@ -515,7 +524,7 @@ def matchday_sales_model(spark: SparkSession, root: str, spec: Boosting = SALES_
 
 # -------------------------------------------------------------- product demand
 
-DEMAND_FEATURES = ["class_code", "month", "kickoff_hour", "importance", "rain", "temperature_c", "attendance"]
+DEMAND_FEATURES = ["class_code", "month", "kickoff_slot", "importance", "rain", "temperature_c", "attendance"]
 
 
 def product_demand_models(spark: SparkSession, root: str, spec: Boosting = DEMAND_BOOST) -> DataFrame:
@@ -528,7 +537,7 @@ def product_demand_models(spark: SparkSession, root: str, spec: Boosting = DEMAN
     units = retail.category_units(spark, root).checkpoint()
     cur = current_matches(t.matches).where(F.col("status") == "FINISHED")
     rows = units.drop("venue_id").join(cur, "match_id").withColumns({
-        "kickoff_hour": utc_hour("kickoff_at"), "month": F.month("kickoff_at"),
+        "kickoff_slot": kickoff_slot(), "month": F.month(utc_date("kickoff_at")),
         "rain": F.coalesce((F.col("rain_mm") > 0).cast("int"), F.lit(0)), "class": competition_class()})
     # The highest count per category is one aggregate row, broadcast back.
     tops = rows.agg(*[F.max(c).alias(f"_top_{c}") for c in retail.CATEGORIES]).withColumn("_one", F.lit(1))
@@ -538,12 +547,19 @@ def product_demand_models(spark: SparkSession, root: str, spec: Boosting = DEMAN
     rows = splits.random_split(rows, "match_id")
     codes = LabelCodes.fit(rows.where(F.col("split") == "train"), ["class"])
     rows = training_rows(as_doubles(codes.transform(rows), DEMAND_FEATURES))
-    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    # Imputation and assembly are fitted once; the learners share the cached vectors.
+    prepared = Pipeline(stages=preparation(DEMAND_FEATURES)).fit(rows.where(F.col("split") == "train"))
+    vectors = prepared.transform(rows).select("features", "split", *[f"d_{c}" for c in retail.CATEGORIES]).cache()
+    train, test = vectors.where(F.col("split") == "train"), vectors.where(F.col("split") == "test")
 
     def task(c):
-        return lambda: (c, pipeline(DEMAND_FEATURES, boosted_regressor(f"d_{c}", spec)).fit(train))
+        return lambda: (c, boosted_regressor(f"d_{c}", spec).fit(train))
 
-    fitted = in_parallel([task(c) for c in retail.CATEGORIES], workers=4)
+    fitted = in_parallel([task(c) for c in retail.CATEGORIES])
+    classes = {r["column"]: r["classes"] for r in codes.classes().collect()}
+    for c, m in fitted:
+        bundles.save_bundle(spark, f"{models_root(spark, root)}/demand_{c}", PipelineModel([*prepared.stages, m]), f"demand_{c}",
+                            f"d_{c}", DEMAND_FEATURES, classes, {"learner": "gbt", "trees": spec.trees})
     parts = [m.transform(test).select(F.lit(c).alias("category"), F.col(f"d_{c}").alias("y"), "prediction")
              for c, m in fitted]
     scored = parts[0]

@@ -50,7 +50,7 @@ def match_elements(docs: DataFrame, endpoints=MATCH_ENDPOINTS) -> DataFrame:
 
 
 def kickoff_ts(utc_text: Column) -> Column:
-    return F.to_timestamp(utc_text)
+    return F.try_to_timestamp(utc_text)
 
 
 def latest_copy(df: DataFrame, keys) -> DataFrame:
@@ -89,7 +89,7 @@ WEATHER_ROW = ("struct<kind:string, date:date, temp_c:double, condition:string,
 
 def _forecast_days(j: Column) -> Column:
     return F.transform(j["forecast"]["forecastday"], lambda d: F.struct(
-        F.lit("forecast").alias("kind"), F.to_date(d["date"]).alias("date"),
+        F.lit("forecast").alias("kind"), F.try_to_date(d["date"]).alias("date"),
         d["day"]["avgtemp_c"].alias("temp_c"), d["day"]["condition"]["text"].alias("condition"),
         d["day"]["daily_chance_of_rain"].cast("int").alias("rain_pct"),
         d["day"]["maxwind_kph"].alias("wind_kph"), d["day"]["avghumidity"].cast("int").alias("humidity")))

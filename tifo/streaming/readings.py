@@ -27,13 +27,13 @@ def with_status(readings: DataFrame) -> DataFrame:
 
 
 def ingest_readings(spark: SparkSession, root: str, out_dir: str, checkpoint_dir: str,
-                    resend_window: str = "6 hours", files_per_trigger: int | None = None) -> None:
+                    files_per_trigger: int | None = None) -> None:
     """Stream gate readings from ``root`` into ``out_dir/readings``,
-    partitioned by status ('clean' / 'quarantined'). Re-sends are exact
-    copies, so they share the arrival time; state for a reading id is kept
-    for ``resend_window`` of arrival time."""
+    partitioned by status ('clean' / 'quarantined'). Files may come in any
+    order, so the ids seen are kept for good: a time limit would drop new
+    readings from an older file. The state store holds one id per reading."""
     stream = table_stream(spark, root, "gate_counts", files_per_trigger)
-    deduped = stream.withWatermark("received_at", resend_window).dropDuplicatesWithinWatermark(["reading_id"])
+    deduped = stream.dropDuplicates(["reading_id"])
     rows = with_status(deduped).select(*COLUMNS)
     writer = (rows.writeStream.format("parquet").partitionBy("status")
               .option("path", f"{out_dir}/readings")
