@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tifo.llm.tables import read_table, with_package
+from tifo.llm.tables import read_table, small_side, with_package
 from tifo.llm.words import text_blocks
 
 WINDOW, HIDDEN, EMBEDDED, SIDE_BY_SIDE = 64, 8, 8, 2048
@@ -161,9 +161,11 @@ def labelled_sample(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: i
     """Excerpts of at most ``documents`` labelled texts and their languages, as
     evenly over the languages as there are texts. Both the documents and where
     an excerpt starts follow from a hash of the id, so reruns agree."""
-    draw = F.xxhash64("doc_id", F.lit("language sample"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language sample")), 1)
     start = F.pmod(draw, F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
-    excerpts = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    # Only the lowest draws can be chosen, so a common language sends a few times the sample, whatever its size.
+    counts = small_side(docs.groupBy(F.col("lang").alias("_lang")).agg((4.0 * documents / F.count("*") * 2.0 ** 63).alias("_below")))
+    excerpts = (docs.join(counts, docs["lang"] == counts["_lang"]).where((draw < F.col("_below")) & F.col("text").rlike(r"\p{L}"))
                 .select("lang", draw.alias("draw"), F.substr("text", start.cast("int"), F.lit(chars)).alias("text")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     rows = excerpts.withColumn("place", place).where(F.col("place") <= documents).orderBy("place", "lang").limit(documents).collect()
