@@ -4,6 +4,7 @@ files and the stream is restarted from its checkpoint."""
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,10 @@ def test_mood_stream_equals_batch_after_restart(spark, scratch):
     got = mood_stream.read_mood_table(spark, log).toPandas()
     want = mood_stream.batch_mood_windows(spark.read.parquet(os.path.join(src, "face_detections.parquet"))).toPandas()
     assert_frames_match(got, want, ["venue_id", "window_start"])
+    finished = mood_stream.finished_windows(spark, log)
+    late = want["window_start"].max() - pd.Timedelta(hours=mood_stream.LATENESS_HOURS)
+    assert finished.count() == (want["window_end"] <= late).sum() > 0
+    assert finished.select("venue_id", "window_start").distinct().count() == finished.count()
 
 
 def test_match_scoring_stream_equals_batch(spark, scratch):
@@ -69,17 +74,18 @@ def test_match_scoring_stream_equals_batch(spark, scratch):
     assert_frames_match(got, want, ["match_id"])
 
 
-def test_revenue_filter_stream_equals_batch_filter(spark, scratch):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_revenue_filter_stream_equals_batch_filter(spark, scratch, newest_first):
     src = tables("sf0.01")
-    _folder, staged = _split_table(src, "revenue_ledger", scratch, "booked_on", 5)
-    for item in staged:
-        _add(item)
+    _folder, staged = _split_table(src, "revenue_ledger", scratch, "booked_on", 4)
     series = revenue.totals(spark, src)
     fits = revenue.structural_fits(series).cache()
     variances = fits.where(F.col("kind") == "state").groupBy("venue_id").agg(
         *[F.first(c).alias(c) for c in ("var_obs", "var_level", "var_slope", "var_seasonal")])
     log, cp = os.path.join(scratch, "log"), os.path.join(scratch, "cp")
-    revenue_filter.run_filter_stream(spark, scratch, variances, log, cp, files_per_trigger=1)
+    for item in reversed(staged) if newest_first else staged:  # restarted for every file
+        _add(item)
+        revenue_filter.run_filter_stream(spark, scratch, variances, log, cp)
     got = revenue_filter.latest(spark.read.parquet(log), ["venue_id"]).toPandas().set_index("venue_id")
     last = fits.where(F.col("kind") == "state").groupBy("venue_id").agg(
         F.max_by(F.struct("level", "slope", "month"), "month").alias("s")).select("venue_id", "s.*").toPandas()

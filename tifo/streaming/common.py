@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import SCHEMAS
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hp = jvm.org.apache.hadoop.fs.Path(path)
     fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,7 +25,7 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: i
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     path = f"{root.rstrip('/')}/{name}.parquet"
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 

@@ -1,19 +1,21 @@
 """Per-venue revenue level and slope, updated as ledger entries are booked.
 
 ``applyInPandasWithState`` keeps, per venue, the monthly totals seen so far
-and the filter's state vector, covariance and last filtered month. New
-entries for later months advance the filter from the stored state; a late
-booking into an already filtered month, or a change inside the months that
-fix the initial state, refilters that venue's series from the start. Either
-way the state after the last month equals running the same filter over the
-whole series in batch. The variances are fixed per venue from the batch
-structural fit and arrive with the rows through a join to that small table.
+and the filter's state vector, covariance and last filtered month. Entries may
+come in any order and however late: one for a month that is already filtered,
+or for the months that fix the initial state, refilters the venue's series from
+the start, so the state always equals the filter run over the whole series in
+batch. The months run through a closing month that the caller names and moves
+forward; entries of later months wait in the state until then. The variances
+are fixed per venue from the batch structural fit and arrive with the rows
+through a join to that small table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,7 @@ from .common import append_batch_log, latest, run_available, table_stream
 
 OUTPUT_SCHEMA = "venue_id int, month date, level double, slope double, n_months int"
 STATE_SCHEMA = ("totals string, filtered int, a array<double>, P array<double>, init array<double>, "
-                "booked int, variances array<double>")
-WATERMARK_DELAY = "1 day"
+                "variances array<double>")
 
 
 def _month_index(d: dt.date, start: dt.date = SPAN_START) -> int:
@@ -41,17 +42,7 @@ def _month_of(i: int, start: dt.date = SPAN_START) -> dt.date:
     return dt.date(start.year + y, m + 1, 1)
 
 
-def _month_start_ms(i: int, start: dt.date = SPAN_START) -> int:
-    d = _month_of(i, start)
-    return int(dt.datetime(d.year, d.month, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
-
-
-def _watermark_month(ms, start: dt.date = SPAN_START) -> int:
-    """Index of the month holding the watermark (-1 before there is one)."""
-    if ms is None or ms <= 0:
-        return -1
-    d = dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc).date()
-    return _month_index(dt.date(d.year, d.month, 1), start)
+CLOSING_MONTH = _month_of(SPAN_MONTHS - 1)
 
 
 def _series(totals_by_month: dict, last: int) -> np.ndarray:
@@ -62,17 +53,18 @@ def _series(totals_by_month: dict, last: int) -> np.ndarray:
     return y
 
 
-def _update(key, batches, state):
+def _update(key, batches, state, last: int):
+    """Take new entries into a venue's totals and filter its months up to number ``last``."""
     venue = int(key[0])
     if state.exists:
-        totals_s, filtered, a, P, init, booked, variances = state.get
+        totals_s, filtered, a, P, init, variances = state.get
         sums = {int(k): v for k, v in json.loads(totals_s).items()}
         a = np.array(a) if a is not None else None
         P = np.array(P) if P is not None else None
         init = np.array(init) if init is not None else None
         variances = np.array(variances) if variances is not None else None
     else:
-        sums, filtered, a, P, init, booked, variances = {}, -1, None, None, None, -1, None
+        sums, filtered, a, P, init, variances = {}, -1, None, None, None, None
     touched = []
     for pdf in batches:
         if len(pdf) == 0:
@@ -82,23 +74,15 @@ def _update(key, batches, state):
         for idx, amt in zip(pdf["m"].to_numpy(), pdf["amount_m"].to_numpy()):
             sums[int(idx)] = sums.get(int(idx), 0.0) + float(amt)
             touched.append(int(idx))
-        booked = max(booked, int(pdf["b"].max()))
     if not sums or variances is None or np.any(~np.isfinite(variances)):
         return
-    # A month is complete once the stream's booking time (its watermark) has
-    # passed its end. The series runs through the last complete month, or
-    # the last month with entries, within the span.
-    watermark = state.getCurrentWatermarkMs()
-    last = min(max(max(sums), booked - 1, _watermark_month(watermark) - 1), SPAN_MONTHS - 1)
-    if last < SPAN_MONTHS - 1:
-        # Wake up when the next month completes, even without new entries.
-        state.setTimeoutTimestamp(max(_month_start_ms(last + 2), (watermark or 0) + 1))
 
     def save(filtered_, a_, P_, init_):
         state.update((json.dumps(sums), filtered_, None if a_ is None else a_.tolist(),
                       None if P_ is None else P_.reshape(-1).tolist(),
-                      None if init_ is None else init_.tolist(), booked, variances.tolist()))
+                      None if init_ is None else init_.tolist(), variances.tolist()))
 
+    touched = [month for month in touched if month <= last]
     if last <= filtered and not touched:
         save(filtered, a, P, init)
         return
@@ -124,13 +108,16 @@ def _update(key, batches, state):
 
 
 def ledger_amounts(ledger: DataFrame, start: dt.date = SPAN_START) -> DataFrame:
+    """Amount in millions and month number of every entry since ``start``."""
     rows = ledger.withColumn("source", F.lower(F.trim("source"))).where(F.col("source").isin(*SOURCES))
-    month = F.trunc("period_month", "month")
-    booked = F.months_between(F.trunc("booked_on", "month"), F.lit(start)).cast("int")
-    return rows.select("venue_id", F.months_between(month, F.lit(start)).cast("int").alias("m"),
-                       booked.alias("b"), F.col("booked_on").cast("timestamp").alias("booked_ts"),
-                       (F.col("amount_eur") / 1e6).alias("amount_m")).where(
-        (F.col("m") >= 0) & (F.col("m") < SPAN_MONTHS))
+    month = F.months_between(F.trunc("period_month", "month"), F.lit(start)).cast("int")
+    amount = F.coalesce(F.col("amount_eur") / 1e6, F.lit(0.0))
+    return rows.select("venue_id", month.alias("m"), amount.alias("amount_m")).where("m >= 0")
+
+
+def _partial_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        yield pdf.groupby(["venue_id", "m"], as_index=False)["amount_m"].sum()
 
 
 def venue_variances(spark: SparkSession, root: str) -> DataFrame:
@@ -141,20 +128,27 @@ def venue_variances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_filter_stream(spark: SparkSession, root: str, variances: DataFrame, log_dir: str, checkpoint_dir: str,
-                      files_per_trigger: int | None = None) -> None:
+                      files_per_trigger: int | None = None, closing_month: dt.date = CLOSING_MONTH) -> None:
+    """Take the new ledger entries into the venues' states, with months through ``closing_month``."""
     ship_package(spark)
+    last = _month_index(closing_month)
+
+    def update(key, batches, state):
+        return _update(key, batches, state, last)
+
     amounts = ledger_amounts(table_stream(spark, root, "revenue_ledger", files_per_trigger))
-    rows = amounts.join(F.broadcast(variances), "venue_id").withWatermark("booked_ts", WATERMARK_DELAY)
-    states = rows.groupBy("venue_id").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+    # Months are summed before the shuffle, so a busy venue sends few rows to its task.
+    sums = amounts.mapInPandas(_partial_totals, amounts.schema)
+    states = sums.join(F.broadcast(variances), "venue_id").groupBy("venue_id").applyInPandasWithState(
+        update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
     writer = (states.writeStream.outputMode("update").foreachBatch(append_batch_log(log_dir))
               .option("checkpointLocation", checkpoint_dir))
     run_available(writer)
 
 
 def stream_kalman_update(spark: SparkSession, root: str) -> DataFrame:
-    """Per venue: revenue level and slope after the last booked month, kept
-    as filter state across micro-batches."""
+    """Per venue: revenue level and slope after the closing month, kept as
+    filter state across micro-batches."""
     variances = venue_variances(spark, root).cache()
     log_dir = run_path(spark, root, "revenue_stream", "log")
     run_filter_stream(spark, root, variances, log_dir, run_path(spark, root, "revenue_stream", "checkpoint"))
