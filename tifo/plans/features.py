@@ -25,7 +25,10 @@ SEASON_START_MONTH = 7
 DEFAULT_FORM = 0.6
 # Defaults for sides the feeds do not describe.
 OWN_FATIGUE, OPPONENT_FATIGUE = 35, 40
-UNMATCHED_VALUE_M, UNMATCHED_RANK = 200.0, 10
+UNMATCHED_VALUE_M, UNMATCHED_RANK, OWN_RANK = 200.0, 10, 2
+RIVAL_FORM = 0.4
+OWN_GOALS, RIVAL_GOALS = (65, 29), (30, 40)
+OWN_XG, OWN_XT, RIVAL_XG, RIVAL_XT = 1.8, 1.5, 1.0, 0.8
 
 
 def as_of_form(finished: DataFrame, targets: DataFrame, n: int = 5) -> DataFrame:
@@ -89,71 +92,76 @@ def attendance_features(spark: SparkSession, root: str) -> DataFrame:
         F.col("avg_ticket_price").alias("price"))
 
 
-def match_outcome_features(spark: SparkSession, root: str, team_id: int = 1) -> DataFrame:
-    """The 31 outcome features per fixture of one team from the feeds and the
-    team catalogue: opponent, competition, formations and motivation, venue
+def _scheduled_sides(docs: DataFrame) -> DataFrame:
+    """Each scheduled fixture of the feeds seen from both of its teams, with
+    the days since the team's and its rival's match before."""
+    views = feed_parse.viewpoint_rows(feed_parse.match_elements(docs))
+    sides = feed_parse.latest_copy(
+        views.select("doc_id", "fetched_at", "team_id", F.col("m.id").alias("match_id"), "is_home",
+                     F.col("opponent_id").alias("rival_id"), F.col("opponent").alias("rival"),
+                     F.col("m.competition.name").alias("competition"), F.col("m.status").alias("status"),
+                     feed_parse.kickoff_ts(F.col("m.utcDate")).alias("ts")), ["team_id", "match_id"])
+    # Matches already played count as the match before.
+    schedule = Window.partitionBy("team_id").orderBy("ts", "match_id")
+    sides = sides.withColumn("rest", F.datediff(utc_date("ts"), F.lag(utc_date("ts")).over(schedule)))
+    match = Window.partitionBy("match_id")
+    home, away = (F.max(F.when(F.col("is_home") == side, F.col("rest"))).over(match) for side in (1, 0))
+    return (sides.where(F.col("status") == "SCHEDULED")
+            .withColumn("rival_rest", F.when(F.col("is_home") == 1, away).otherwise(home)))
+
+
+def match_outcome_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 31 outcome features per scheduled fixture and team, from the feeds
+    and the team catalogue: rival, competition, formations and motivation, venue
     side, ranks, absences, rest days, fatigue, market values, form, goals,
-    expected goals and threat, and the own-minus-opponent differences."""
+    expected goals and threat, and the own-minus-rival differences.
+
+    Goals are season totals. Own form is the win share of the last results, the
+    rival's the share of matches won in the standings."""
     t = Tables(spark, root)
-    docs = t.feed_documents
-    fx = feeds.team_fixtures(docs, team_id).where(F.col("status") == "SCHEDULED")
-    # Opponent ids come from the payload; ids refer to the team catalogue.
-    el = feed_parse.match_elements(docs, ["fixtures"])
-    ids = feed_parse.latest_copy(el.select("doc_id", "fetched_at", F.col("m.id").alias("match_id"),
-                                           F.col("m.homeTeam.id").alias("home_id"),
-                                           F.col("m.awayTeam.id").alias("away_id"),
-                                           F.col("m.utcDate").alias("utc")), ["match_id"])
-    rows = fx.withColumn("team_id", F.lit(team_id)).join(ids, "match_id").withColumn(
-        "rival_id", F.when(F.col("is_home") == 1, F.col("away_id")).otherwise(F.col("home_id")))
     cat = t.teams.select("team_id", "market_value_m", "league_rank", "formation", "motivation", "xg_last5",
                          "xt_last5")
-    own = F.broadcast(cat.where(F.col("team_id") == team_id).select(*[F.col(c).alias(f"own_{c}") for c in cat.columns]))
-    rival = F.broadcast(cat.select(*[F.col(c).alias(f"rival_{c}") for c in cat.columns]))
+    own, rival = (F.broadcast(cat.select(*[F.col(c).alias(f"{side}_{c}") for c in cat.columns]))
+                  for side in ("own", "rival"))
     standings = feeds.standings_flatten(spark, root).groupBy("team_id").agg(
-        F.max_by(F.struct("goals_for", "goals_against", "played"), "doc_id").alias("_s"))
+        F.max_by(F.struct("position", "goals_for", "goals_against", "played", "won"), "doc_id").alias("_s"))
     results = feeds.results_flatten(spark, root).groupBy("team_id").agg(
-        F.avg((F.col("outcome") == "W").cast("double")).alias("_form"))
+        F.round(F.avg((F.col("outcome") == "W").cast("double")), 2).alias("_form"))
     # One row per team, joined for the own side and for the rival: it is
     # checkpointed so the standings and result documents are parsed once.
     shared_dir(spark)
     per_team = standings.join(results, "team_id", "full").checkpoint()
-    ts = F.to_timestamp("utc")
-    # One team's fixtures: the window runs over that team's schedule only.
-    rest = Window.partitionBy("team_id").orderBy(ts, "match_id")
-    rows = rows.join(own, F.col("team_id") == F.col("own_team_id"), "left").join(
-        rival, F.col("rival_id") == F.col("rival_team_id"), "left")
-    rows = (rows.join(per_team.select(F.col("team_id").alias("_pt_own"), F.col("_s").alias("_so"),
-                                      F.col("_form").alias("_fo")),
-                      F.col("_pt_own") == F.col("team_id"), "left")
-            .join(per_team.select(F.col("team_id").alias("_pt_riv"), F.col("_s").alias("_sr"),
-                                  F.col("_form").alias("_fr")),
-                  F.col("_pt_riv") == F.col("rival_id"), "left"))
-    rows = rows.withColumn("_days", F.datediff(utc_date(ts), F.lag(utc_date(ts)).over(rest)))
-
-    def per_game(s: str, col: str) -> Column:
-        return F.try_divide(F.col(f"{s}.{col}").cast("double"), F.col(f"{s}.played").cast("double"))
-
-    own_value = F.coalesce("own_market_value_m", F.lit(UNMATCHED_VALUE_M))
-    rival_value = F.coalesce("rival_market_value_m", F.lit(UNMATCHED_VALUE_M))
-    own_form, rival_form = F.coalesce("_fo", F.lit(DEFAULT_FORM)), F.coalesce("_fr", F.lit(0.4))
+    rows = (_scheduled_sides(t.feed_documents)
+            .join(own, F.col("team_id") == F.col("own_team_id"), "left")
+            .join(rival, F.col("rival_id") == F.col("rival_team_id"), "left")
+            .join(per_team.select("team_id", F.col("_s").alias("_so"), "_form"), "team_id", "left")
+            .join(per_team.select(F.col("team_id").alias("rival_id"), F.col("_s").alias("_sr")), "rival_id", "left"))
+
+    def known(column: str, default: float) -> Column:
+        return F.coalesce(F.col(column), F.lit(default))
+
+    own_value, rival_value = (known(f"{side}_market_value_m", UNMATCHED_VALUE_M) for side in ("own", "rival"))
+    own_form = known("_form", DEFAULT_FORM)
+    won = F.round(F.col("_sr.won") / F.greatest(F.col("_sr.played"), F.lit(1)), 2)
+    rival_form = F.coalesce(won, F.lit(RIVAL_FORM))
+    own_xg, rival_xg = known("own_xg_last5", OWN_XG), known("rival_xg_last5", RIVAL_XG)
+    own_xt, rival_xt = known("own_xt_last5", OWN_XT), known("rival_xt_last5", RIVAL_XT)
     return rows.select(
-        "match_id", F.col("opponent").alias("rival"), "competition",
+        "match_id", "team_id", "rival", competition_class().alias("competition"),
         F.col("own_formation").alias("formation_own"), F.col("rival_formation").alias("formation_rival"),
         F.col("own_motivation").alias("motivation_own"), F.col("rival_motivation").alias("motivation_rival"),
-        "is_home", F.coalesce("own_league_rank", F.lit(2)).alias("rank_own"),
-        F.coalesce("rival_league_rank", F.lit(UNMATCHED_RANK)).alias("rank_rival"),
+        "is_home", known("_so.position", OWN_RANK).alias("rank_own"),
+        known("rival_league_rank", UNMATCHED_RANK).alias("rank_rival"),
         F.lit(0).alias("absences_own"), F.lit(0).alias("absences_rival"),
-        F.col("_days").alias("rest_days_own"), F.lit(None).cast("int").alias("rest_days_rival"),
+        F.col("rest").alias("rest_days_own"), F.col("rival_rest").alias("rest_days_rival"),
         F.lit(OWN_FATIGUE).alias("fatigue_own"), F.lit(OPPONENT_FATIGUE).alias("fatigue_rival"),
         own_value.alias("value_own"), rival_value.alias("value_rival"), (own_value - rival_value).alias("value_diff"),
         own_form.alias("form_own"), rival_form.alias("form_rival"), (own_form - rival_form).alias("form_diff"),
-        per_game("_so", "goals_for").alias("goals_for_own"), per_game("_so", "goals_against").alias("goals_against_own"),
-        per_game("_sr", "goals_for").alias("goals_for_rival"),
-        per_game("_sr", "goals_against").alias("goals_against_rival"),
-        F.col("own_xg_last5").alias("xg_own"), F.col("rival_xg_last5").alias("xg_rival"),
-        (F.col("own_xg_last5") - F.col("rival_xg_last5")).alias("xg_diff"),
-        F.col("own_xt_last5").alias("xt_own"), F.col("rival_xt_last5").alias("xt_rival"),
-        (F.col("own_xt_last5") - F.col("rival_xt_last5")).alias("xt_diff"))
+        *[known(f"{table}.{goals}", default).alias(f"{goals}_{side}")
+          for table, side, defaults in (("_so", "own", OWN_GOALS), ("_sr", "rival", RIVAL_GOALS))
+          for goals, default in zip(("goals_for", "goals_against"), defaults)],
+        own_xg.alias("xg_own"), rival_xg.alias("xg_rival"), (own_xg - rival_xg).alias("xg_diff"),
+        own_xt.alias("xt_own"), rival_xt.alias("xt_rival"), (own_xt - rival_xt).alias("xt_diff"))
 
 
 def fatigue_features(spark: SparkSession, root: str) -> DataFrame:
