@@ -606,11 +606,3 @@ def arrival_rate_model(spark: SparkSession, root: str) -> DataFrame:
     aggs = metric_aggs("y", "prediction")
     per = scored.groupBy("model", "target").agg(*aggs[1:])
     return per.select("model", "target", "mae", "rmse", "r2", F.lit(n_train).cast("long").alias("n_train"))
-
-
-def model_file_sync(spark: SparkSession, root: str, local_store: str | None = None) -> DataFrame:
-    """Plan which stored model files to copy from the shared model store to
-    a local store: those missing there or of at most 100 bytes."""
-    _attendance_bundle(spark, root)
-    target = local_store or run_path(spark, root, "local_models")
-    return bundles.sync_plan(spark, models_root(spark, root), target)
