@@ -20,14 +20,15 @@ def one_edit(a, b):
 
 def brute_force(rows):
     lines = sorted((d, n, tuple(x.lower().split())) for d, t in rows for n, x in enumerate((t or "").split("\n")))
-    lines = [x for x in lines if len(x[2]) >= 5]
-    gone = {(d, n) for i, (d, n, w) in enumerate(lines) if any(one_edit(w, v) for _, _, v in lines[:i])}
+    lines = [x for x in lines if x[2]]
+    gone = {(d, n) for i, (d, n, w) in enumerate(lines)
+            if any(w == v or min(len(w), len(v)) >= 5 and one_edit(w, v) for _, _, v in lines[:i])}
     return {d: t and "\n".join(x for n, x in enumerate(t.split("\n")) if (d, n) not in gone) for d, t in rows}
 
 
 def test_equals_brute_force(spark):
     rng = random.Random(3)  # made-up lines with words changed, dropped, added and repeated
-    bases = [[rng.choice("abcdefgh") * rng.randint(1, 2) for _ in range(n)] for n in (4, 5, 5, 6, 7, 8, 12, 13, 30) for _ in range(3)]
+    bases = [[rng.choice("abcdefgh") * rng.randint(1, 2) for _ in range(n)] for n in (1, 2, 4, 5, 5, 6, 7, 8, 12, 13, 30) for _ in range(3)]
     rows = [(1000, None), (1001, ""), (1002, "\n\n")]
     for doc_id in range(60):
         lines = []
@@ -35,13 +36,19 @@ def test_equals_brute_force(spark):
             words = list(rng.choice(bases))
             for _ in range(rng.choice((0, 1, 1, 2))):
                 at = rng.randrange(len(words))
-                words[at:at + rng.randint(0, 1)] = rng.choices("xyz", k=rng.randint(0, 1))
+                words[at:at + rng.randint(0, 1)] = rng.choices("xyz", k=rng.randint(len(words) == 1, 1))
             lines.append("  ".join(words) + rng.choice(("", " ")))
         rows.append((doc_id, "\n".join(lines)))
     df = spark.createDataFrame([(d, t, None) for d, t in rows], "doc_id long, text string, removed_lines string").repartition(5)
     assert {r["doc_id"]: r["text"] for r in without_repeated_lines(df).collect()} == brute_force(rows)
 
 
+def test_short_lines_repeat_exactly(spark):
+    rows = [(1, "Home\nRead more\n\nAll rights reserved"), (2, "home\nRead  more\n\nNo rights reserved\n\nHome"), (3, "Read less\nHOME")]
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "\nNo rights reserved\n", 3: "Read less"}
+
+
 def test_odd_rows(spark):
     df = read_table(spark, tables("odd"), "documents")
     found = without_repeated_lines(df)

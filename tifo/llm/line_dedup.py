@@ -1,6 +1,8 @@
 """Lines repeated across a corpus, exactly or with one word changed.
 
-Every line also stands for the lines it becomes with one word left out. Two
+Exact repeats of any length are equal hashes. One word is too much of a short
+line to call two of them the same, so near repeats need five words or more.
+Every such line also stands for the lines it becomes with one word left out. Two
 lines that become equal by leaving out the word at the same place differ in one
 word; a line that equals another with a word left out lacks that word. Both are
 one word edit, so joining equal shortened lines finds all lines within the
@@ -23,19 +25,20 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tifo.llm.tables import read_table, saved, with_package
 from tifo.llm.words import Sequences, line_spans, mix, span_hashes, text_blocks, word_spans
 
+#: Lines with fewer words repeat each other only exactly.
 MIN_WORDS = 5
 BITMAP_BITS, PIECE_BITS = 26, 15
 WHOLE = -1
 
 
-def long_lines(texts: pa.Array):
-    """Per block: rows, line numbers, first and end word, and hash of its lines of MIN_WORDS or more words."""
+def worded_lines(texts: pa.Array, least: int):
+    """Per block: rows, line numbers, first and end word, and hash of its lines of ``least`` or more words."""
     at = 0
     for data, offsets in text_blocks(texts):
         starts, ends, _ = word_spans(data, offsets)
         line_starts, line_ends, rows, numbers = line_spans(data, offsets)
         first, last = np.searchsorted(starts, line_starts), np.searchsorted(starts, line_ends)
-        full = last - first >= MIN_WORDS
+        full = last - first >= least
         words = Sequences(span_hashes(data, starts, ends))
         first, last = first[full], last[full]
         yield rows[full] + at, numbers[full], first, last, words, mix(words.raw(first, last))
@@ -55,10 +58,10 @@ def half_keys(words: Sequences, first: np.ndarray, last: np.ndarray) -> np.ndarr
 def _lines(batches):
     for batch in batches:
         ids, texts = batch["doc_id"], batch["text_id"]
-        for rows, numbers, first, last, words, line in long_lines(batch["text"]):
-            halves = half_keys(words, first, last).view(np.int64)
+        for rows, numbers, first, last, words, line in worded_lines(batch["text"], 1):
+            halves, short = half_keys(words, first, last).view(np.int64), last - first < MIN_WORDS
             yield pa.record_batch([pa.array(line.view(np.int64)), ids.take(pa.array(rows)), texts.take(pa.array(rows)),
-                                   pa.array(numbers, pa.int32()), *(pa.array(halves[:, i].copy()) for i in range(4))],
+                                   pa.array(numbers, pa.int32()), *(pa.array(halves[:, i].copy(), mask=short) for i in range(4))],
                                   ["line", "doc_id", "text_id", "number", "h0", "h1", "h2", "h3"])
 
 
@@ -66,7 +69,7 @@ def _shortened(batches, bitmap):
     seen: dict[int, tuple] = {}
     for batch in batches:
         ids = batch["doc_id"]
-        for rows, numbers, first, last, words, line in long_lines(batch["text"]):
+        for rows, numbers, first, last, words, line in worded_lines(batch["text"], MIN_WORDS):
             bits = half_keys(words, first, last) >> np.uint64(64 - BITMAP_BITS)
             shared = ((bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1).any(axis=1)
             chosen = []
@@ -94,7 +97,7 @@ def _shortened(batches, bitmap):
 
 def shared_halves(lines: DataFrame) -> np.ndarray:
     """Bitmap of the half keys that occur in more than one distinct line."""
-    keys = (lines.select(F.explode(F.array("h0", "h1", "h2", "h3")).alias("key"), "line").groupBy("key")
+    keys = (lines.where("h0 is not null").select(F.explode(F.array("h0", "h1", "h2", "h3")).alias("key"), "line").groupBy("key")
             .agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high"))
     bit = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
     pieces = (keys.groupBy(F.shiftright(bit, PIECE_BITS).alias("piece"))
@@ -127,13 +130,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with every line removed that an earlier one repeats within one word edit.
+    """``docs`` with every line removed that repeats an earlier one.
+
+    Lines of five or more words repeat each other within one word edit, shorter
+    ones when all their words are equal. Lines without words stay.
 
     ``docs`` needs doc_id (a whole number) and text; lines are split at ``\\n``.
-    Lines of fewer than five words stay. Earlier means a smaller doc_id, null
-    first, then a smaller line number. ``text`` is rewritten and the array
-    ``removed_lines`` added (replaced if present); other columns stay. A null or
-    empty text is unchanged. Rows equal in doc_id and text count as one.
+    Earlier means a smaller doc_id, null first, then a smaller line number.
+    ``text`` is rewritten and the array ``removed_lines`` added (replaced if
+    present); other columns stay. A null or empty text is unchanged. Rows equal in doc_id and text count as one.
     """
     drop = (repeated_lines(docs).distinct().groupBy("doc_id", "text_id").agg(F.sort_array(F.collect_list("number")).alias("_numbers"))
             .select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), "_numbers"))
