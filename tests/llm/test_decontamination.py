@@ -50,6 +50,19 @@ def test_leaks_equal_brute_force(spark):
     assert found == expected and len({p[0] for p in found if p[0] >= 10_000}) >= 2 / 3 * len(made)
 
 
+def test_long_items_with_a_middle_word_changed(spark):
+    rng = random.Random(8)
+    items, docs = [], []  # made-up items of random words, each leaked with one word changed
+    for n in range(330):
+        words = [f"w{rng.randrange(100_000)}" for _ in range(49 + n % 11)]
+        items.append((n, " ".join(words)))
+        words[len(words) // 2] = "changed"
+        docs.append((n, " ".join(["lead", *words, "tail"])))
+    found = leaked_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    expected = plain_leaks(docs, items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected == {(n, n) for n in range(330)}
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven eight"
     docs = spark.createDataFrame([(1, f"x {item}", "a"), (1, f"x {item}", "a"), (2, None, "b"), (None, item, "c"), (3, "", None), (4, "one two", None)],

@@ -15,7 +15,8 @@ from tifo.llm.grams import with_grams, word_array
 from tifo.llm.tables import read_table, saved, small_side, without_ids
 
 WORDS = 5
-RADIUS = 15
+#: At a similarity of 0.8 about 10 of 64 bits differ; more than 24 do in at most 3 of a million windows.
+RADIUS = 24
 MIN_SIMILARITY = 0.8
 PAIR_OF_BITS = (1 << 32) | 1
 
