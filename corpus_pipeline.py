@@ -26,8 +26,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_root: str) -> Dat
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
-    """All documents, without the lines that an earlier one has; n_chars follows the text."""
-    found = without_repeated_lines(docs)
+    """Documents without the lines that an earlier one has; n_chars follows the text.
+
+    A document that loses all its words this way is dropped, since earlier lines
+    hold them. One that had no words before stays.
+    """
+    found = without_repeated_lines(docs).where(r"size(removed_lines) = 0 or text rlike '[^ \\x09-\\x0D]'")
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return found.select(*(F.col(f"`{name}`") for name in docs.columns))
