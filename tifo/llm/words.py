@@ -22,6 +22,12 @@ _PLACES = np.random.default_rng(11).integers(1, 1 << 63, 16, dtype=np.uint64) |
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 
+#: Bytes of plain terms: letters, A-Z as a-z, digits and all of other scripts; any other byte is a space.
+TERM_BYTES = np.full(256, ord(" "), np.uint8)
+for _low, _high in ((0x30, 0x3A), (0x61, 0x7B), (0x80, 0x100)):
+    TERM_BYTES[_low:_high] = np.arange(_low, _high)
+TERM_BYTES[0x41:0x5B] = np.arange(0x61, 0x7B)
+
 
 @lru_cache(maxsize=2)
 def _byte_values(fold_case: bool) -> np.ndarray:
