@@ -18,7 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,20 +32,34 @@ def _cov_name(i: int, j: int) -> str:
     return f"_c{i}_{j}"
 
 
-def ols_moments(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> DataFrame:
+def moment_names(n: int) -> list[str]:
+    """Names of the moments of ``n`` variables, in the order of their aggregates."""
+    each = [f"_{kind}{i}" for i in range(n) for kind in ("m", "lo", "hi")]
+    return ["_n", *each, *[_cov_name(i, j) for i in range(n) for j in range(i, n)]]
+
+
+def ols_moments(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str], running: str | None = None) -> DataFrame:
     """One row per group: n, means, min and max of each variable, and the
-    population covariances of every pair of (xs..., y)."""
+    population covariances of every pair of (xs..., y).
+
+    With ``running``, a column that orders the rows of a group, there is one row for
+    each of its values, from the rows up to it: the moments of all fits that end
+    there, in one pass."""
     names = list(xs) + [y]
     clean = df.where(F.lit(True) if not names else
                      F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in names)))
-    clean = clean.select(*by, *[F.col(c).cast("double").alias(c) for c in names])
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(names):
-        aggs += [F.avg(c).alias(f"_m{i}"), F.min(c).alias(f"_lo{i}"), F.max(c).alias(f"_hi{i}")]
+    clean = clean.select(*by, *([F.col(running).alias("_upto")] if running else []), *[F.col(c).cast("double").alias(c) for c in names])
+    aggs: list[Column] = [F.count(F.lit(1))]
+    for c in names:
+        aggs += [F.avg(c), F.min(c), F.max(c)]
     for i in range(len(names)):
         for j in range(i, len(names)):
-            aggs.append(F.covar_pop(names[i], names[j]).alias(_cov_name(i, j)))
-    return clean.groupBy(*by).agg(*aggs)
+            aggs.append(F.covar_pop(names[i], names[j]))
+    if running:
+        upto = Window.partitionBy(*by).orderBy("_upto")
+        aggs = [a.over(upto) for a in aggs]
+    aggs = [a.alias(name) for a, name in zip(aggs, moment_names(len(names)))]
+    return clean.select(*by, F.col("_upto").alias(running), *aggs).distinct() if running else clean.groupBy(*by).agg(*aggs)
 
 
 def _fit_schema(by_fields: list[T.StructField]) -> T.StructType:
@@ -131,12 +145,16 @@ def ols_fit(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str] = (),
     ``min_n`` rows (default k + 2) or a singular design get a status other
     than ``'ok'`` and null estimates.
     """
+    return fit_moments(ols_moments(df, y, xs, list(by)), xs, by, min_n)
+
+
+def fit_moments(moments: DataFrame, xs: Sequence[str], by: Sequence[str], min_n: int | None = None) -> DataFrame:
+    """The fits of ``ols_fit`` from rows of ``ols_moments``."""
     by = list(by)
     xs = list(xs)
     k = len(xs)
     need = (k + 2) if min_n is None else max(min_n, k + 2)
-    ship_package(df.sparkSession)
-    moments = ols_moments(df, y, xs, by)
+    ship_package(moments.sparkSession)
     by_fields = [moments.schema[c] for c in by]
     schema = _fit_schema(by_fields)
     terms = ["intercept", *xs]

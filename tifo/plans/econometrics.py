@@ -280,3 +280,30 @@ def sample_predictions(spark: SparkSession, root: str, n: int = 10,
     return picked.select(F.col("venue_id").cast("int"), "match_id",
                          F.col("attendance").cast("int"), "predicted",
                          F.abs("residual").alias("abs_error"))
+
+
+#: Target, its condition and its terms of the two fits on star players.
+STAR_FITS = {"attendance": ("stars_available", "avg_ticket_price", "importance"),
+             "points": ("stars_available", "importance", "form_points")}
+
+
+def star_impact(current: DataFrame) -> DataFrame:
+    """Per venue, target and term: estimate, standard error, t, p and n of the
+    regressions of attendance and of points won on available star players."""
+    goals = F.col("home_goals") - F.col("away_goals")
+    rows = current.where(F.col("status") == "FINISHED").withColumn(
+        "points", F.when(goals > 0, 3).when(goals == 0, 1).when(goals < 0, 0))
+    parts = []
+    for target, terms in STAR_FITS.items():
+        fit = ols_fit(rows, target, terms, BY).withColumn("_perfect", (F.col("sst") <= 0) | (F.col("sse") <= 1e-9 * F.col("sst")))
+        parts.append(coefficient_rows(fit, BY, keep=["_perfect"]).withColumn("target", F.lit(target)))
+    exact = F.col("_perfect")
+    return parts[0].unionByName(parts[1]).select(
+        F.col("venue_id").cast("int"), "target", "term", "estimate", F.when(exact, 0.0).otherwise(F.col("std_error")).alias("std_error"),
+        F.when(~exact, F.col("t_value")).alias("t_value"), F.when(~exact, F.col("p_value")).alias("p_value"), F.col("n").cast("long"))
+
+
+def star_impact_ols(spark: SparkSession, root: str) -> DataFrame:
+    """Per venue, the effect of available star players on attendance and on points
+    won, from two three-term regressions."""
+    return star_impact(_current(spark, root))

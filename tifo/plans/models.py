@@ -118,6 +118,22 @@ def models_root(spark: SparkSession, root: str) -> str:
     return run_path(spark, root, "models")
 
 
+def stored(spark: SparkSession, root: str, names: list[str], train) -> list[tuple[PipelineModel, dict]]:
+    """The stored bundles ``names``; ``train`` is called first if one is missing."""
+    paths = [f"{models_root(spark, root)}/{name}" for name in names]
+    if not all(bundles.bundle_exists(spark, path) for path in paths):
+        train()
+    return [bundles.load_bundle(spark, path) for path in paths]
+
+
+def filled_features(train: DataFrame, rows: DataFrame, features: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both tables with features as doubles, and 0 for a feature that no training row has: it has no mean to impute."""
+    train, rows = as_doubles(train, features), as_doubles(rows, features)
+    counts = train.agg(*[F.count(c).alias(c) for c in features]).first()
+    unknown = {c: 0.0 for c in features if not counts[c]}
+    return (train.fillna(unknown), rows.fillna(unknown)) if unknown else (train, rows)
+
+
 # ------------------------------------------------------------- attendance model
 
 ATTENDANCE_FEATURES = [*ATTENDANCE_TERMS, "capacity", "class_code"]
@@ -181,16 +197,20 @@ def _attendance_bundle(spark: SparkSession, root: str):
     return bundles.load_bundle(spark, path)
 
 
+def encoded(rows: DataFrame, encoders: dict[str, list[str]]) -> DataFrame:
+    """``rows`` with the stored codes of each encoded column; unseen values get -1."""
+    for col, classes in encoders.items():
+        vocab = rows.sparkSession.createDataFrame([(col, v, i) for i, v in enumerate(classes)],
+                                                  "column string, value string, code int")
+        rows = LabelCodes(vocab, [col]).transform(rows)
+    return rows
+
+
 def score_with_bundle(rows: DataFrame, model: PipelineModel, manifest: dict) -> DataFrame:
     """Check, order and encode the feature columns a bundle expects, then
     score. A missing feature column fails; extra columns are dropped; values
     unseen by an encoder get -1."""
-    spark = rows.sparkSession
-    out = rows
-    for col, classes in (manifest.get("encoders") or {}).items():
-        vocab = spark.createDataFrame([(col, v, i) for i, v in enumerate(classes)],
-                                      "column string, value string, code int")
-        out = LabelCodes(vocab, [col]).transform(out)
+    out = encoded(rows, manifest.get("encoders") or {})
     missing = [f for f in manifest["features"] if f not in out.columns]
     if missing:
         raise ValueError(f"input lacks feature columns: {missing}")
@@ -324,6 +344,38 @@ def outcome_rows(spark: SparkSession, root: str) -> DataFrame:
     return splits.stratified_split(rows, "label", "match_id")
 
 
+def fit_outcome(train: DataFrame, features: list[str], spec: Boosting = OUTCOME_BOOST) -> dict[str, PipelineModel]:
+    """One binary boosted model per class (fitted in parallel) on rows with ``label`` and double features."""
+    train = train.withColumns({f"is_{c}": (F.col("label") == c).cast("double") for c in OUTCOME_CLASSES})
+
+    def task(c):
+        learner = GBTClassifier(labelCol=f"is_{c}", maxIter=spec.trees, maxDepth=spec.depth,
+                                stepSize=spec.rate, subsamplingRate=spec.subsample,
+                                featureSubsetStrategy=str(spec.colsample), minInstancesPerNode=spec.min_rows,
+                                seed=spec.seed, predictionCol=f"pred_{c}")
+        learner = learner.setProbabilityCol(f"p_{c}").setRawPredictionCol(f"raw_{c}")
+        return lambda: (c, pipeline(features, learner).fit(train))
+
+    return dict(in_parallel([task(c) for c in OUTCOME_CLASSES]))
+
+
+def outcome_probabilities(fitted: dict[str, PipelineModel], rows: DataFrame, features: list[str]) -> DataFrame:
+    """``rows`` without the features, with the class probabilities (normalised to
+    sum to 1), the likeliest class ``predicted`` and its probability ``confidence``."""
+    out = rows
+    for c, m in fitted.items():
+        out = m.transform(out).withColumn(f"p_{c}", vector_to_array(f"p_{c}")[1]).drop(
+            "features", f"raw_{c}", f"pred_{c}", *[f"{f}__f" for f in features])
+    total = sum((F.col(f"p_{c}") for c in OUTCOME_CLASSES[1:]), F.col(f"p_{OUTCOME_CLASSES[0]}"))
+    out = out.withColumns({f"prob_{c}": F.col(f"p_{c}") / total for c in OUTCOME_CLASSES})
+    # Most likely class; a tie goes to the first of loss, draw, win.
+    order = {"loss": 2, "draw": 1, "win": 0}
+    best = F.array_max(F.array(*[F.struct(F.col(f"prob_{c}").alias("p"), F.lit(order[c]).alias("o"),
+                                          F.lit(c).alias("c")) for c in OUTCOME_CLASSES]))
+    return out.withColumn("predicted", best["c"]).withColumn("confidence", best["p"]).drop(
+        *features, *[f"p_{c}" for c in OUTCOME_CLASSES])
+
+
 def outcome_predictions(spark: SparkSession, root: str, spec: Boosting = OUTCOME_BOOST,
                         use_stored: bool = False) -> DataFrame:
     """Test rows of the outcome classifier: one binary boosted model per class
@@ -331,41 +383,21 @@ def outcome_predictions(spark: SparkSession, root: str, spec: Boosting = OUTCOME
     ``use_stored``, models stored earlier in this run are not fitted again."""
     rows = outcome_rows(spark, root)
     rows, codes = _encode_class(rows.where(F.col("split") == "train"), rows)
-    rows = training_rows(as_doubles(rows, OUTCOME_FEATURES).withColumns(
-        {f"is_{c}": (F.col("label") == c).cast("double") for c in OUTCOME_CLASSES}))
+    rows = training_rows(as_doubles(rows, OUTCOME_FEATURES))
     train = rows.where(F.col("split") == "train")
 
-    def task(c):
-        learner = GBTClassifier(labelCol=f"is_{c}", maxIter=spec.trees, maxDepth=spec.depth,
-                                stepSize=spec.rate, subsamplingRate=spec.subsample,
-                                featureSubsetStrategy=str(spec.colsample), minInstancesPerNode=spec.min_rows,
-                                seed=spec.seed, predictionCol=f"pred_{c}")
-        learner = learner.setProbabilityCol(f"p_{c}").setRawPredictionCol(f"raw_{c}")
-        return lambda: (c, pipeline(OUTCOME_FEATURES, learner).fit(train))
-
     base = f"{models_root(spark, root)}/match_outcome"
     if use_stored and all(bundles.bundle_exists(spark, f"{base}_{c}") for c in OUTCOME_CLASSES):
         fitted = {c: bundles.load_bundle(spark, f"{base}_{c}")[0] for c in OUTCOME_CLASSES}
     else:
-        fitted = dict(in_parallel([task(c) for c in OUTCOME_CLASSES]))
+        fitted = fit_outcome(train, OUTCOME_FEATURES, spec)
         classes = {r["column"]: r["classes"] for r in codes.classes().collect()}
         for c, m in fitted.items():
             bundles.save_bundle(spark, f"{base}_{c}", m, f"match_outcome_{c}", f"label={c}", OUTCOME_FEATURES,
                                 {**classes, "label": sorted(OUTCOME_CLASSES)},
                                 {"learner": "gbt_one_vs_rest", "trees": spec.trees})
     test = rows.where(F.col("split") == "test").select("match_id", "label", *OUTCOME_FEATURES)
-    probs = None
-    for c, m in fitted.items():
-        p = m.transform(test).select("match_id", vector_to_array(f"p_{c}")[1].alias(f"p_{c}"))
-        probs = p if probs is None else probs.join(p, "match_id")
-    out = test.select("match_id", "label").join(probs, "match_id")
-    total = sum((F.col(f"p_{c}") for c in OUTCOME_CLASSES[1:]), F.col(f"p_{OUTCOME_CLASSES[0]}"))
-    out = out.withColumns({f"prob_{c}": F.col(f"p_{c}") / total for c in OUTCOME_CLASSES})
-    # Most likely class; a tie goes to the first of loss, draw, win.
-    order = {"loss": 2, "draw": 1, "win": 0}
-    best = F.array_max(F.array(*[F.struct(F.col(f"prob_{c}").alias("p"), F.lit(order[c]).alias("o"),
-                                          F.lit(c).alias("c")) for c in OUTCOME_CLASSES]))
-    return out.withColumn("predicted", best["c"]).withColumn("confidence", best["p"])
+    return outcome_probabilities(fitted, test, OUTCOME_FEATURES)
 
 
 def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
@@ -412,9 +444,12 @@ def fatigue_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows.withColumn("split", F.when(test, "test").otherwise("train"))
 
 
-def fatigue_model(spark: SparkSession, root: str, spec: Boosting = FATIGUE_BOOST,
-                  edges=FATIGUE_RANGES) -> DataFrame:
-    """Boosted fatigue regression; test MAE and count per range of the actual score."""
+def bounded_fatigue() -> Column:
+    return F.round(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(100.0)), 1)
+
+
+def train_fatigue(spark: SparkSession, root: str, spec: Boosting = FATIGUE_BOOST) -> tuple[DataFrame, PipelineModel]:
+    """Fit and store the boosted fatigue model; returns its encoded rows and the model."""
     rows = fatigue_rows(spark, root)
     codes = LabelCodes.fit(rows.where(F.col("split") == "train"), ["position"])
     rows = training_rows(as_doubles(codes.transform(rows), FATIGUE_FEATURES))
@@ -423,8 +458,14 @@ def fatigue_model(spark: SparkSession, root: str, spec: Boosting = FATIGUE_BOOST
     classes = {r["column"]: r["classes"] for r in codes.classes().collect()}
     bundles.save_bundle(spark, f"{models_root(spark, root)}/fatigue", model, "fatigue", "fatigue_score",
                         FATIGUE_FEATURES, classes, {"learner": "gbt", "trees": spec.trees, "bounds": [0, 100]})
-    scored = model.transform(rows.where(F.col("split") == "test")).withColumn(
-        "pred", F.round(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(100.0)), 1))
+    return rows, model
+
+
+def fatigue_model(spark: SparkSession, root: str, spec: Boosting = FATIGUE_BOOST,
+                  edges=FATIGUE_RANGES) -> DataFrame:
+    """Boosted fatigue regression; test MAE and count per range of the actual score."""
+    rows, model = train_fatigue(spark, root, spec)
+    scored = model.transform(rows.where(F.col("split") == "test")).withColumn("pred", bounded_fatigue())
     lo = None
     for a, b in zip(edges[:-1], edges[1:]):
         cond = (F.col("fatigue_score") >= a) & (F.col("fatigue_score") < b)
@@ -466,13 +507,18 @@ VALUE_AS_OF = "2024-06-30"
 MIN_VALUE_M = 0.3
 
 
-def player_value_model(spark: SparkSession, root: str, spec: Boosting = PLAYER_VALUE_BOOST) -> DataFrame:
-    """Boosted market-value regression on valued players, scoring every
-    unvalued player (at least 0.3 M€, 2 decimals)."""
+def player_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Players with their age and their team's market value."""
     t = Tables(spark, root)
     teams = F.broadcast(t.teams.select("team_id", F.col("market_value_m").alias("team_value")))
-    rows = t.players.join(teams, "team_id", "left").withColumn(
+    return t.players.join(teams, "team_id", "left").withColumn(
         "age", F.floor(F.months_between(F.lit(VALUE_AS_OF).cast("date"), "birth_date") / 12))
+
+
+def player_value_model(spark: SparkSession, root: str, spec: Boosting = PLAYER_VALUE_BOOST) -> DataFrame:
+    """Boosted market-value regression on valued players, scoring every
+    unvalued player (at least 0.3 M€, 2 decimals)."""
+    rows = player_rows(spark, root)
     train = rows.where(F.col("market_value_m").isNotNull())
     codes = LabelCodes.fit(train, ["position", "dominant_foot", "nationality"])
     rows = training_rows(as_doubles(codes.transform(rows), PLAYER_FEATURES))
@@ -491,18 +537,26 @@ def player_value_model(spark: SparkSession, root: str, spec: Boosting = PLAYER_V
 SALES_FEATURES = ["attendance", "kickoff_slot", "importance", "rain", "temperature_c", "capacity", "class_code"]
 
 
+def match_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per match over clean till lines with an amount."""
+    return retail._clean_lines(spark, root).where(F.col("amount").isNotNull()).groupBy("match_id").agg(F.sum("amount").alias("sales"))
+
+
+def with_sales_terms(matches: DataFrame, venues: DataFrame) -> DataFrame:
+    """Add capacity, kick-off slot, rain flag and competition class."""
+    return matches.join(F.broadcast(venues.select("venue_id", "capacity")), "venue_id").withColumns({
+        "kickoff_slot": kickoff_slot(), "rain": F.coalesce((F.col("rain_mm") > 0).cast("int"), F.lit(0)), "class": competition_class()})
+
+
 def matchday_sales_model(spark: SparkSession, root: str, spec: Boosting = SALES_BOOST) -> DataFrame:
     """Boosted regression of total matchday sales; predicted sales and spend
     per head (over the regression's predicted attendance) for scheduled matches."""
     t = Tables(spark, root)
-    cur = current_matches(t.matches).join(F.broadcast(t.venues.select("venue_id", "capacity")), "venue_id")
-    cur = cur.withColumns({"kickoff_slot": kickoff_slot(),
-                           "rain": F.coalesce((F.col("rain_mm") > 0).cast("int"), F.lit(0)),
-                           "class": competition_class()})
+    cur = with_sales_terms(current_matches(t.matches), t.venues)
     # Sales per match (one row per match), read by the encoder and the
     # training rows: checkpointed so the sales lines are aggregated once.
     shared_dir(spark)
-    lines = retail._clean_lines(spark, root).groupBy("match_id").agg(F.sum("amount").alias("sales")).checkpoint()
+    lines = match_sales(spark, root).checkpoint()
     train = cur.where(F.col("status") == "FINISHED").join(lines, "match_id")
     codes = LabelCodes.fit(train, ["class"])
     train = training_rows(as_doubles(codes.transform(train), SALES_FEATURES))
@@ -527,23 +581,34 @@ def matchday_sales_model(spark: SparkSession, root: str, spec: Boosting = SALES_
 DEMAND_FEATURES = ["class_code", "month", "kickoff_slot", "importance", "rain", "temperature_c", "attendance"]
 
 
-def product_demand_models(spark: SparkSession, root: str, spec: Boosting = DEMAND_BOOST) -> DataFrame:
-    """One boosted model per category predicting its 0-100 demand index;
-    test R² and MAE per category and their unweighted means."""
+def with_demand_terms(matches: DataFrame) -> DataFrame:
+    """Add kick-off slot, month, rain flag and competition class."""
+    return matches.withColumns({
+        "kickoff_slot": kickoff_slot(), "month": F.month(utc_date("kickoff_at")),
+        "rain": F.coalesce((F.col("rain_mm") > 0).cast("int"), F.lit(0)), "class": competition_class()})
+
+
+def demand_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Finished matches with their terms and d_<category>, the demand index of each category."""
     t = Tables(spark, root)
     # One row per finished match, read by the maxima, the encoder and the
     # training rows: checkpointed so the sales lines are aggregated once.
     shared_dir(spark)
     units = retail.category_units(spark, root).checkpoint()
     cur = current_matches(t.matches).where(F.col("status") == "FINISHED")
-    rows = units.drop("venue_id").join(cur, "match_id").withColumns({
-        "kickoff_slot": kickoff_slot(), "month": F.month(utc_date("kickoff_at")),
-        "rain": F.coalesce((F.col("rain_mm") > 0).cast("int"), F.lit(0)), "class": competition_class()})
+    rows = with_demand_terms(units.drop("venue_id").join(cur, "match_id"))
     # The highest count per category is one aggregate row, broadcast back.
     tops = rows.agg(*[F.max(c).alias(f"_top_{c}") for c in retail.CATEGORIES]).withColumn("_one", F.lit(1))
     rows = rows.withColumn("_one", F.lit(1)).join(F.broadcast(tops), "_one")
     for c in retail.CATEGORIES:
-        rows = rows.withColumn(f"d_{c}", 100.0 * F.try_divide(F.col(c), F.col(f"_top_{c}")))
+        rows = rows.withColumn(f"d_{c}", F.when(F.col(f"_top_{c}") > 0, 100.0 * F.col(c) / F.col(f"_top_{c}")).otherwise(0.0))
+    return rows
+
+
+def product_demand_models(spark: SparkSession, root: str, spec: Boosting = DEMAND_BOOST) -> DataFrame:
+    """One boosted model per category predicting its 0-100 demand index;
+    test R² and MAE per category and their unweighted means."""
+    rows = demand_rows(spark, root)
     rows = splits.random_split(rows, "match_id")
     codes = LabelCodes.fit(rows.where(F.col("split") == "train"), ["class"])
     rows = training_rows(as_doubles(codes.transform(rows), DEMAND_FEATURES))
@@ -597,6 +662,10 @@ def arrival_rate_model(spark: SparkSession, root: str) -> DataFrame:
         return lambda: (name, target, pipeline(ARRIVAL_FEATURES, learner).fit(train))
 
     fitted = in_parallel([task(*s) for s in specs])
+    for name, target, m in fitted:
+        if name == "tree":
+            bundles.save_bundle(spark, f"{models_root(spark, root)}/arrival_{target}", m, f"arrival_{target}", target,
+                                ARRIVAL_FEATURES, {}, {"learner": "tree", "depth": 12})
     n_train = train.count()
     parts = [m.transform(test).select(F.lit(name).alias("model"), F.lit(target).alias("target"),
                                       F.col(target).alias("y"), "prediction") for name, target, m in fitted]

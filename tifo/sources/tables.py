@@ -60,9 +60,15 @@ SCHEMAS: dict[str, T.StructType] = {
     "face_detections": _schema(("detection_id", _L), ("match_id", _L), ("venue_id", _I),
                                ("camera_id", _I), ("captured_at", _TS), ("emotion", _S),
                                ("confidence", _D), ("received_at", _TS)),
+    "holidays": _schema(("holiday_id", _I), ("city", _S), ("holiday_date", _DT), ("holiday_name", _S)),
+    "rosters": _schema(("roster_id", _L), ("match_id", _L), ("gate_id", _I), ("zone", _S), ("staff", _I),
+                       ("published_at", _TS)),
+    "squad_status": _schema(("status_id", _L), ("match_id", _L), ("team_id", _I), ("absences", _I),
+                            ("injured", _I), ("surface", _S), ("reported_at", _TS)),
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+#: The raw tables that the bronze layer loads.
+TABLE_NAMES = tuple(name for name in SCHEMAS if name not in ("holidays", "rosters", "squad_status"))
 
 
 def table_path(root: str, name: str) -> str:

@@ -1,9 +1,10 @@
 """Live scoring of match records as they arrive.
 
 Each micro-batch keeps the latest version per match, scores it with a fixed
-attendance fit (a small per-venue table joined to the stream's rows) and
-appends it to a log; the scored-match table takes the latest version of each
-match, so it equals scoring the current match table in batch.
+attendance fit (a small per-venue table joined to the stream's rows) and merges
+it into the scored-match table, which keeps the latest version of each match. So
+it equals scoring the current match table in batch, and a batch that is run again
+after a stop changes nothing.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ from ..operators.versions import latest_version
 from ..plans.econometrics import attendance_fit
 from ..plans.matchdata import ATTENDANCE_TERMS, current_matches, terms_present, with_attendance_terms
 from ..session import run_path
+from ..sources import published
 from ..sources.tables import Tables
-from .common import latest, run_available, table_stream
+from .common import run_available, table_stream
+
+SCORED = "match_id bigint, updated_at timestamp, predicted double, occupancy_pct double"
 
 
 def score_rows(rows: DataFrame, fit: DataFrame, venues: DataFrame) -> DataFrame:
@@ -33,23 +37,23 @@ def score_rows(rows: DataFrame, fit: DataFrame, venues: DataFrame) -> DataFrame:
                       (100.0 * pred / F.col("capacity")).alias("occupancy_pct"))
 
 
-def run_scoring_stream(spark: SparkSession, root: str, fit: DataFrame, log_dir: str, checkpoint_dir: str,
+def run_scoring_stream(spark: SparkSession, root: str, fit: DataFrame, table_dir: str, checkpoint_dir: str,
                        files_per_trigger: int | None = None) -> None:
     venues = Tables(spark, root).venues
     fit = fit.cache()
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         newest = latest_version(batch, "match_id", "updated_at")
-        scored = score_rows(newest, fit, venues).withColumn("batch_id", F.lit(batch_id))
-        scored.write.mode("append").parquet(log_dir)
+        published.merge_keyed(score_rows(newest, fit, venues), table_dir, "match_id",
+                              lambda rows: latest_version(rows, "match_id", "updated_at"))
 
     stream = table_stream(spark, root, "matches", files_per_trigger)
     run_available(stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint_dir))
 
 
-def read_scored(spark: SparkSession, log_dir: str) -> DataFrame:
+def read_scored(spark: SparkSession, table_dir: str) -> DataFrame:
     """One row per match: its latest version, when that version is scorable."""
-    cur = latest(spark.read.parquet(log_dir), ["match_id"], ["updated_at", "batch_id"])
+    cur = published.read_keyed(spark, table_dir, spark.createDataFrame([], SCORED))
     return cur.where(F.col("predicted").isNotNull()).select("match_id", "updated_at", "predicted",
                                                             "occupancy_pct")
 
@@ -58,9 +62,9 @@ def stream_match_score(spark: SparkSession, root: str) -> DataFrame:
     """Match records scored as they arrive; the final table holds one row per
     current match with every term present."""
     fit = attendance_fit(current_matches(Tables(spark, root).matches))
-    log_dir = run_path(spark, root, "match_stream", "log")
-    run_scoring_stream(spark, root, fit, log_dir, run_path(spark, root, "match_stream", "checkpoint"))
-    return read_scored(spark, log_dir)
+    table_dir = run_path(spark, root, "match_stream", "table")
+    run_scoring_stream(spark, root, fit, table_dir, run_path(spark, root, "match_stream", "checkpoint"))
+    return read_scored(spark, table_dir)
 
 
 def batch_match_score(spark: SparkSession, root: str) -> DataFrame:
