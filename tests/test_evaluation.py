@@ -34,9 +34,10 @@ def test_stratified_folds(spark):
         assert [found[n] for _, n in order] == [place % 5 for place in range(len(order))]
 
 
-def test_task_leaderboards_and_folds(spark):
-    found = evaluation.task_leaderboards(spark, tables("sf0.01"), SMALL).toPandas()
-    assert len(found) == 16 and (found.groupby("task")["n_test"].nunique() == 1).all() and (found["r2"].dropna() <= 1).all()
+def test_task_scores_and_folds(spark):
+    *task, _ = evaluation.regression_tasks(spark, tables("sf0.01"))["sales"]
+    found = evaluation.ranked(evaluation.task_scores(*task, SMALL), "r2").toPandas()
+    assert sorted(found["rank"]) == [1, 2, 3, 4] and found["n_test"].nunique() == 1 and (found["r2"].dropna() <= 1).all() and (found["mae"] >= 0).all()
     folds = evaluation.cross_validate_tasks(spark, tables("sf0.01"), SMALL, SMALL).toPandas()
     for _, task in folds.groupby("task"):
         each, total = task[task["fold"] >= 0], task[task["fold"] < 0].iloc[0]
