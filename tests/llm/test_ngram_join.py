@@ -72,3 +72,27 @@ def test_components_of_paths_and_hubs(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, n) for n in range(101, 160)] + [(7, 7), (200, 199)]
     found = {r[0]: r[1] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(1, 41)}, **{n: 100 for n in range(101, 160)}, 200: 199}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85])
+def test_sets_of_all_size_ratios(spark, percent):
+    # Parts of a text are linked to it however much shorter they are, as long as the percentage holds.
+    rng = random.Random(percent)
+    rows = []
+    for length in (6, 10, 17, 33, 90):
+        base = [f"v{rng.randrange(10 ** 6)}" for _ in range(length)]
+        rows += [(len(rows) + n, " ".join(base[:max(1, round(length * part))])) for n, part in enumerate((1, 0.9, 0.86, 0.81, 0.7, 0.6, 0.54, 0.45))]
+    docs = spark.createDataFrame([(d, t, "k", 0) for d, t in rows], SCHEMA)
+    found = {(r["doc_id"], r["n_shingles"], r["component_id"]) for r in near_duplicate_sets(docs, 1, percent).collect()}
+    assert found == brute_force(rows, 1, percent)
+
+
+def test_unrelated_short_texts_share_no_bucket():
+    import numpy as np
+
+    from tifo.llm.ngram_join import band_edges, index_rows, plan_bands
+
+    rng, edges = np.random.default_rng(1), band_edges(20)
+    bands = plan_bands(edges, {edges.index(7): 4000}, 85)
+    keys = [key for _ in range(4000) for part, _ in index_rows(np.sort(rng.integers(0, 1 << 63, 7, dtype=np.uint64)), edges, bands, 85) for key in part]
+    assert len(set(keys)) == len(keys) == 4000 * 8  # the set and its seven neighbours

@@ -7,7 +7,8 @@ subsets with one element left out; it then tolerates one difference and counts
 twice. The plan follows the sizes of the sets:
 
 * size bands fix how many segments a set is cut into, and the larger set of a
-  pair names the band, so each set is indexed under its own band and the next;
+  pair names the band, so each set is indexed under its own band and under those
+  of larger sets that it may be linked to;
 * per band, a cost model on the number of sets chooses how many segments carry
   one-deletion neighbourhoods;
 * each set indexes all its segments but looks up only as many as its own bound
@@ -34,6 +35,8 @@ from tifo.llm.words import gram_sets, mix
 
 BAND_RATIO = 1.35
 SPARE_SEGMENTS = 1.15
+#: Up to so many segments, chances are counted exactly; beyond, empty segments are rare and their mean number does.
+FEW_UNITS = 24
 #: A comparison task takes at most two blocks of so many sets or n-grams.
 BLOCK_SETS, BLOCK_GRAMS = 1500, 1_500_000
 #: Comparing a chance pair costs as much as writing so many index rows.
@@ -54,22 +57,47 @@ def band_edges(largest: int) -> list[int]:
     return edges
 
 
-def neighbourhood_segments(units: int, needed: int, size: int, sets: int) -> int:
-    """How many segments of a band should carry one-deletion neighbourhoods.
+def forced_empty(single: int, double: int, load: float, spare: int) -> float:
+    """Chance that a set has to look up a given segment that says nothing about it.
 
-    Every candidate number is priced by its index rows and by the chance pairs
-    of segments that stay empty in unrelated sets and still have to be looked up.
+    Such a segment is empty, or holds one element and carries neighbourhoods. It is
+    passed over as long as all of them together weigh no more than ``spare``.
     """
-    best = (float("inf"), 0)
-    load = size / units
-    for double in range(units // 2 + 1):
-        single = units - 2 * double
-        rows = single + double * (2 * load + 1)
-        forced = max(0.0, single * exp(-load) + 2 * double * exp(-2 * load) * (1 + 2 * load)
-                     - 0.8 * (units - needed))
-        price = sets * rows + PAIR_COST * sets * sets * exp(-load if single else -2 * load) * forced
-        best = min(best, (price, double))
-    return best[1]
+    one, two = exp(-load), exp(-2 * load) * (1 + 2 * load)
+    weight = np.ones(1)
+    for step, number, chance in ((1, single, one), (2, double, two)):
+        for _ in range(number):
+            longer = np.zeros(min(len(weight) + step, spare + 1))
+            longer[:len(weight)] += (1 - chance) * weight[:len(longer)]
+            longer[step:] += chance * weight[:max(0, len(longer) - step)]
+            weight = longer
+    return max(0.0, 1 - weight.sum())
+
+
+def segment_plan(needed: int, size: int, sets: int) -> tuple[int, int]:
+    """Into how many units a band cuts its sets, and how many pairs of units form a
+    segment with one-deletion neighbourhoods.
+
+    Every choice is priced by its index rows and by the chance pairs of unrelated
+    sets that look up a segment which says nothing about either. Sets that may
+    differ in one element only are indexed whole with their neighbours, so
+    unrelated ones never meet.
+    """
+    if needed <= 2:
+        return needed, needed - 1
+    most, best = ceil(needed * SPARE_SEGMENTS), (float("inf"), 0, 0)
+    for units in range(needed, most + 1) if most <= FEW_UNITS else (most,):
+        load = size / units
+        for double in range(units // 2 + 1):
+            single = units - 2 * double
+            rows = single + double * (2 * load + 1)
+            if units <= FEW_UNITS:
+                chance = forced_empty(single, double, load, units - needed)
+            else:
+                chance = max(0.0, single * exp(-load) + 2 * double * exp(-2 * load) * (1 + 2 * load) - 0.8 * (units - needed))
+            price = sets * rows + PAIR_COST * sets * sets * chance * max(exp(-load) if single else 0.0, exp(-2 * load) * (1 + 2 * load) if double else 0.0)
+            best = min(best, (price, units, double))
+    return best[1:]
 
 
 def plan_bands(edges: list[int], counts: dict[int, int], percent: int) -> list[tuple]:
@@ -78,9 +106,8 @@ def plan_bands(edges: list[int], counts: dict[int, int], percent: int) -> list[t
     for number, (low, after) in enumerate(zip(edges[:-1], edges[1:])):
         high = after - 1
         needed = most_different(2 * high, percent) + 1
-        units = ceil(needed * SPARE_SEGMENTS)
         near = counts.get(number, 0) + counts.get(number - 1, 0)
-        double = neighbourhood_segments(units, needed, (low + high) // 2, near) if needed > 1 else 0
+        units, double = segment_plan(needed, (low + high) // 2, near)
         shares = np.array([2] * double + [1] * (units - 2 * double))
         inner = [int(share) * (1 << 64) // units for share in np.cumsum(shares)[:-1]]
         salts = np.random.default_rng(number).integers(0, 1 << 64, len(shares), dtype=np.uint64, endpoint=False)
@@ -94,10 +121,12 @@ def index_rows(grams: np.ndarray, edges: list[int], bands: list[tuple], percent:
     own = bisect_right(edges, size) - 1
     values = mix(grams)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values)))
-    for low, high, double, inner, salts in bands[own:own + 2]:
+    for low, high, double, inner, salts in bands[own:]:
         largest = min(high, 100 * size // percent)
         bound = most_different(size + largest, percent)
-        if largest < low or not bound:  # no different set of this band can be linked
+        if largest < low:  # sets of this band and the next ones are too large to be linked
+            break
+        if not bound:  # no different set of this band can be linked
             continue
         cuts = np.concatenate(([0], np.searchsorted(grams, inner), [size]))
         filled = np.diff(cuts)
