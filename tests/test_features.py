@@ -37,3 +37,17 @@ def test_outcome_features_cover_every_scheduled_fixture_from_both_sides(spark):
                   if row["team_id"] in (m["homeTeam"]["id"], m["awayTeam"]["id"]))
     at = [i for _, i in days].index(row["match_id"])
     assert row["rest_days_own"] == (days[at][0].normalize() - days[at - 1][0].normalize()).days
+
+
+def test_holidays_absences_and_pitches_come_from_their_tables(spark):
+    from tests.compare import duck
+
+    root = tables("sf0.1")
+    found = features.attendance_features(spark, root).toPandas()
+    holidays = duck(root, """SELECT DISTINCT match_id FROM (SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY updated_at DESC) = 1)
+        JOIN venues USING (venue_id) JOIN holidays USING (city) WHERE status = 'SCHEDULED' AND holiday_date = CAST(kickoff_at AS DATE)""")
+    assert set(found[found["is_holiday"] == 1]["match_id"]) == set(holidays["match_id"])
+    fatigue = features.fatigue_features(spark, root).toPandas()
+    assert fatigue["session_id"].is_unique and set(fatigue["surface"].dropna()) <= {"natural", "hybrid", "artificial"} and fatigue["surface"].notna().any()
+    outcome = features.match_outcome_features(spark, root).toPandas()
+    assert outcome[["absences_own", "absences_rival"]].notna().all().all() and not outcome.duplicated(["match_id", "team_id"]).any()

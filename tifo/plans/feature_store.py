@@ -12,26 +12,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timeparts import utc_date
 from ..session import run_path
 from ..sources import published
 from ..sources.tables import Tables
 from . import forecasts, models
-from .matchdata import current_matches
+from .matchdata import current_matches, with_holiday_flag
 from .retail import CATEGORIES
 
 STORE = "feature_store"
 
 
-def with_holiday_flag(matches: DataFrame, venues: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Add is_holiday: 1 if the UTC day of kick-off is a holiday in the venue's city."""
-    cities = F.broadcast(venues.select("venue_id", "city"))
-    days = F.broadcast(holidays.select("city", F.col("holiday_date").alias("_day")).distinct())  # a fixed-size table
-    rows = matches.withColumn("_day", utc_date("kickoff_at")).join(cities, "venue_id", "left")
-    return rows.join(days.withColumn("_holiday", F.lit(1)), ["city", "_day"], "left").withColumn(
-        "is_holiday", F.coalesce("_holiday", F.lit(0))).drop("_holiday", "_day", "city")
-
-
 def feature_tables(spark: SparkSession, root: str) -> dict[str, tuple[DataFrame, Column]]:
     """Per model its training table (id, label, features) and the mean of its label."""
     t = Tables(spark, root)

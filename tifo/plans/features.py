@@ -18,7 +18,8 @@ from ..session import shared_dir
 from ..sources import feeds as feed_parse
 from ..sources.tables import Tables
 from . import feeds
-from .matchdata import competition_class, current_matches, home_result
+from .forecasts import absences_at_kickoff
+from .matchdata import competition_class, current_matches, home_result, with_holiday_flag
 
 DERBY_WITHIN_KM = 50
 SEASON_START_MONTH = 7
@@ -69,7 +70,7 @@ def attendance_features(spark: SparkSession, root: str) -> DataFrame:
     temperature, home form and ticket price."""
     t = Tables(spark, root)
     cur = current_matches(t.matches)
-    sched = cur.where(F.col("status") == "SCHEDULED")
+    sched = with_holiday_flag(cur.where(F.col("status") == "SCHEDULED"), t.venues, t.holidays)
     weather = feeds.weather_enrich(spark, root).select("match_id", "temp_c", "rain_pct")
     teams = F.broadcast(t.teams.select(F.col("team_id").alias("away_team_id"),
                                        F.col("market_value_m").alias("_away_value")))
@@ -86,7 +87,7 @@ def attendance_features(spark: SparkSession, root: str) -> DataFrame:
         F.element_at(F.create_map(F.lit("low"), F.lit(0), F.lit("mid"), F.lit(1), F.lit("high"), F.lit(2)),
                      level).alias("opponent_level"),
         (F.col("away_distance_km") < DERBY_WITHIN_KM).cast("int").alias("is_derby"),
-        F.lit(0).alias("is_holiday"), F.col("league_position").cast("int"),
+        "is_holiday", F.col("league_position").cast("int"),
         (1 - F.col("stars_available")).cast("int").alias("star_absences"), F.lit(0).alias("promotion"),
         F.col("temp_c").alias("temperature_c"), F.coalesce("form", F.lit(DEFAULT_FORM)).alias("home_form"),
         F.col("avg_ticket_price").alias("price"))
@@ -131,11 +132,15 @@ def match_outcome_features(spark: SparkSession, root: str) -> DataFrame:
     # checkpointed so the standings and result documents are parsed once.
     shared_dir(spark)
     per_team = standings.join(results, "team_id", "full").checkpoint()
+    absent = absences_at_kickoff(current_matches(t.matches), t.squad_status).checkpoint()
     rows = (_scheduled_sides(t.feed_documents)
             .join(own, F.col("team_id") == F.col("own_team_id"), "left")
             .join(rival, F.col("rival_id") == F.col("rival_team_id"), "left")
             .join(per_team.select("team_id", F.col("_s").alias("_so"), "_form"), "team_id", "left")
-            .join(per_team.select(F.col("team_id").alias("rival_id"), F.col("_s").alias("_sr")), "rival_id", "left"))
+            .join(per_team.select(F.col("team_id").alias("rival_id"), F.col("_s").alias("_sr")), "rival_id", "left")
+            .join(absent.withColumnRenamed("absences", "_out"), ["match_id", "team_id"], "left")
+            .join(absent.select("match_id", F.col("team_id").alias("rival_id"), F.col("absences").alias("_rival_out")),
+                  ["match_id", "rival_id"], "left"))
 
     def known(column: str, default: float) -> Column:
         return F.coalesce(F.col(column), F.lit(default))
@@ -152,7 +157,7 @@ def match_outcome_features(spark: SparkSession, root: str) -> DataFrame:
         F.col("own_motivation").alias("motivation_own"), F.col("rival_motivation").alias("motivation_rival"),
         "is_home", known("_so.position", OWN_RANK).alias("rank_own"),
         known("rival_league_rank", UNMATCHED_RANK).alias("rank_rival"),
-        F.lit(0).alias("absences_own"), F.lit(0).alias("absences_rival"),
+        F.coalesce("_out", F.lit(0)).alias("absences_own"), F.coalesce("_rival_out", F.lit(0)).alias("absences_rival"),
         F.col("rest").alias("rest_days_own"), F.col("rival_rest").alias("rest_days_rival"),
         F.lit(OWN_FATIGUE).alias("fatigue_own"), F.lit(OPPONENT_FATIGUE).alias("fatigue_rival"),
         own_value.alias("value_own"), rival_value.alias("value_rival"), (own_value - rival_value).alias("value_diff"),
@@ -193,7 +198,9 @@ def fatigue_features(spark: SparkSession, root: str) -> DataFrame:
     cur = current_matches(t.matches).select("match_id", "home_team_id", "away_team_id", "away_distance_km",
                                             "temperature_c")
     teams = F.broadcast(t.teams.select("team_id", "market_value_m"))
-    rows = labelled.join(prof, "player_id", "left").join(cur, "match_id", "left")
+    pitches = t.squad_status.where("surface is not null").groupBy("match_id").agg(
+        F.max_by("surface", F.struct("reported_at", "status_id")).alias("surface"))
+    rows = labelled.join(prof, "player_id", "left").join(cur, "match_id", "left").join(pitches, "match_id", "left")
     rows = rows.withColumn("opponent_id", F.when(F.col("team_id") == F.col("home_team_id"), F.col("away_team_id"))
                            .otherwise(F.col("home_team_id")))
     rows = rows.join(teams.select(F.col("team_id").alias("opponent_id"), F.col("market_value_m").alias("_opp_value")),
@@ -204,7 +211,7 @@ def fatigue_features(spark: SparkSession, root: str) -> DataFrame:
     level = band(F.col("_opp_value"), *OPPONENT_VALUE)
     return rows.select(
         "session_id", "player_id", "position", F.col("session_type").alias("match_type"),
-        F.lit(None).cast("string").alias("surface"),
+        "surface",
         F.floor(F.months_between("session_date", "birth_date") / 12).cast("int").alias("age"),
         "injuries_season", F.lit(None).cast("int").alias("recent_injury"),
         (F.datediff("session_date", season_start) / 7).cast("int").alias("season_week"),
