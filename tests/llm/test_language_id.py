@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from tests.conftest import tables
-from tifo.llm.language_id import ByteTagger, document_languages, train, with_language
+from tifo.llm.language_id import ByteTagger, document_languages, labelled_sample, train, with_language
 from tifo.llm.tables import read_table
 
 
@@ -48,3 +48,9 @@ def test_odd_rows(spark):
     assert [r["lang_pred"] for r in found if r["doc_id"] not in (1, 2)] == ["und"] * 4 and len(found) == 6
     assert {r["lang_pred"] for r in with_language(docs, docs.limit(0)).collect()} == {"und"}
     assert with_language(docs.limit(0), docs).count() == 0
+
+
+def test_sample_counts_only_texts_with_letters(spark):
+    rows = [(n, "12 34", "en") for n in range(3000)] + [(5000 + n, f"word {n}", "en") for n in range(6)] + [(9000, "mot", "fr")]
+    texts, languages = labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), documents=10)
+    assert languages.count("en") == 6 and languages.count("fr") == 1 and "12 34" not in texts

@@ -164,8 +164,9 @@ def labelled_sample(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, chars: i
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("language sample")), 1)
     start = F.pmod(draw, F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     # Only the lowest draws can be chosen, so a common language sends a few times the sample, whatever its size.
+    docs = docs.where(F.col("text").rlike(r"\p{L}"))
     counts = small_side(docs.groupBy(F.col("lang").alias("_lang")).agg((4.0 * documents / F.count("*") * 2.0 ** 63).alias("_below")))
-    excerpts = (docs.join(counts, docs["lang"] == counts["_lang"]).where((draw < F.col("_below")) & F.col("text").rlike(r"\p{L}"))
+    excerpts = (docs.join(counts, docs["lang"] == counts["_lang"]).where(draw < F.col("_below"))
                 .select("lang", draw.alias("draw"), F.substr("text", start.cast("int"), F.lit(chars)).alias("text")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     rows = excerpts.withColumn("place", place).where(F.col("place") <= documents).orderBy("place", "lang").limit(documents).collect()
