@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from tests.conftest import tables
-from tifo.llm.decontamination import leaked_items, without_leaks
+from tifo.llm.decontamination import gram_items, leaked_items, proposed_windows, without_leaks
 from tifo.llm.tables import read_table
 
 
@@ -63,6 +63,14 @@ def test_long_items_with_a_middle_word_changed(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected == {(n, n) for n in range(330)}
 
 
+def test_a_window_meets_only_the_items_it_was_proposed_for(spark):
+    rng = random.Random(9)  # made-up items, equally long and unrelated; 40 of them are in documents
+    items = [(n, " ".join(f"w{rng.randrange(10_000)}" for _ in range(20))) for n in range(2000)]
+    docs = spark.createDataFrame([(n, f"lead {text} tail") for n, text in items[:40]], "doc_id long, text string")
+    windows = [proposed_windows(docs, gram_items(spark.createDataFrame(items[:n], "item_id long, text string"))).count() for n in (40, 2000)]
+    assert windows == [40, 40]
+
+
 def test_odd_rows(spark):
     item = "one two three four five six seven eight"
     docs = spark.createDataFrame([(1, f"x {item}", "a"), (1, f"x {item}", "a"), (2, None, "b"), (None, item, "c"), (3, "", None), (4, "one two", None)],

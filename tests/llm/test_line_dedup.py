@@ -49,6 +49,19 @@ def test_short_lines_repeat_exactly(spark):
     assert {r["doc_id"]: r["text"] for r in found} == {1: rows[0][1], 2: "\nNo rights reserved\n", 3: "Read less"}
 
 
+def test_one_document_of_repeated_lines(spark):
+    lines = [f"item {n % 50_000} of a list" for n in range(150_000)]  # made-up list, given three times
+    found = without_repeated_lines(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    # "item N of a list" has five words, so all lines are one word apart and the first one stays
+    assert found["text"] == lines[0] and found["removed_lines"] == list(range(1, 150_000))
+
+
+def test_many_variants_of_a_greeting(spark):
+    rows = [(n, f"Hello name{n}, welcome to our little shop\nown{n}") for n in range(20_000)]  # made-up greetings
+    found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {n: t if n == 0 else f"own{n}" for n, t in rows}
+
+
 def test_odd_rows(spark):
     df = read_table(spark, tables("odd"), "documents")
     found = without_repeated_lines(df)

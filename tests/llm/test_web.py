@@ -3,10 +3,11 @@
 import glob
 import gzip
 import os
+import time
 from datetime import datetime
 
 from tifo.llm.url_filters import judged_captures
-from tifo.llm.warc import derived_records, digest, write_records
+from tifo.llm.warc import derived_records, digest, metadata_block, plain_text, write_records
 
 
 def test_lists_hold_at_fetch_time(spark):
@@ -27,6 +28,17 @@ def test_lists_hold_at_fetch_time(spark):
     assert not any(r["blocked"] for r in judged_captures(captures, listed.limit(0)).collect())
 
 
+def test_broken_pages_take_time_by_their_length():
+    started = time.process_time()
+    for piece in ("<!--", "<script>", "<title>", "<title ", "<a ", "<a href='", "<p ", "<", "<!--<head>", "</script "):  # made-up broken pages
+        page = piece * (1_000_000 // len(piece))
+        plain_text(page), metadata_block("", page)
+    assert time.process_time() - started < 20
+    assert plain_text("<p>a<!-- open <b>c</b><script>x</script>d<i") == "ac d<i"
+    assert plain_text(f"&#{'1' * 5000}; &#65;") == "\ufffd A"
+    assert metadata_block("", "<title>x<a name=y><a href=''><a\nhref=z") == "outlink: \r\noutlink: z\r\n"
+
+
 def test_warc_round_trip(spark, scratch):
     page = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><!-- no --><p>One <b>t</b>wo &lt;3<br>é"
             "<script>var a='</p>';</script><a href='/x?a=1&amp;b'>go</a></body></html>")

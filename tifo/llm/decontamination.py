@@ -1,10 +1,12 @@
 """Benchmark items that leaked into documents.
 
-Each shared run of five words proposes a window of the document, as long as the
-benchmark item and starting where the item would start. Windows and items get
-SimHash fingerprints, cut into one block more than the allowed number of
-differing bits, so that any two fingerprints within the radius agree on a block.
-What agrees is compared exactly, by the weighted overlap of all runs of words.
+Each run of five words that a document shares with a benchmark item proposes a
+window of the document for that item, as long as the item and starting where it
+would start. Windows and items get SimHash fingerprints, cut into one block more
+than the allowed number of differing bits, so that any two fingerprints within
+the radius agree on a block. A window is looked up among the blocks of the items
+it was proposed for, so its comparisons do not grow with the benchmark. What
+agrees is compared exactly, by the weighted overlap of all runs of words.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ WORDS = 5
 RADIUS = 24
 MIN_SIMILARITY = 0.8
 PAIR_OF_BITS = (1 << 32) | 1
+#: A window: document, hash of its text, first word and number of word runs.
+WINDOW = ("doc_id", "text_id", "start", "runs")
 
 
 def counted(windows: DataFrame, keys: list[str]) -> DataFrame:
@@ -46,6 +50,21 @@ def blocks(df: DataFrame, radius: int) -> DataFrame:
     return df.select("*", F.explode(F.array(*parts)).alias("part")).select("*", "part.*").drop("part")
 
 
+def gram_items(benchmark: DataFrame) -> DataFrame:
+    """item_id, number of word runs and their hashes of every item long enough to have one."""
+    items = with_grams(benchmark.select("item_id", word_array(F.col("text")).alias("words")), WORDS).where("size(grams) > 0 and item_id is not null")
+    return saved(items.withColumn("runs", F.size("grams")).dropDuplicates(["item_id"]).select("item_id", "runs", "grams"))
+
+
+def proposed_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Places in a document where an item would start, given a word run they share: (*WINDOW, item_id)."""
+    places = small_side(items.select("item_id", "runs", F.posexplode("grams").alias("place", "gram")))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_id"), word_array(F.col("text")).alias("words")).where(F.size("words") >= WORDS)
+    grams = with_grams(texts, WORDS).select("doc_id", "text_id", F.posexplode_outer("grams").alias("at", "gram"))
+    start = F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start")
+    return saved(grams.join(places, "gram").select("doc_id", "text_id", start, "runs", "item_id").distinct())
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """Pairs of a document and a benchmark item it contains, with the best place.
 
@@ -56,19 +75,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = MIN_
     earliest window wins a tie. Null, empty and items under five words match
     nothing. Rows that repeat an id count as one document or item.
     """
-    items = with_grams(benchmark.select("item_id", word_array(F.col("text")).alias("words")), WORDS).where("size(grams) > 0 and item_id is not null")
-    items = saved(items.withColumn("runs", F.size("grams")).dropDuplicates(["item_id"]).select("item_id", "runs", "grams"))
-    places = small_side(items.select("runs", F.posexplode("grams").alias("place", "gram")).distinct())
-
+    items = gram_items(benchmark)
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_id"), "text")
-    texts = docs.select("doc_id", "text_id", word_array(F.col("text")).alias("words")).where(F.size("words") >= WORDS)
-    grams = with_grams(texts, WORDS).select("doc_id", "text_id", F.posexplode_outer("grams").alias("at", "gram"))
-    start = F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start")
-    proposed = (grams.join(places, "gram").select("doc_id", "text_id", "runs", start).distinct()
-                .groupBy(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text")).agg(F.collect_list(F.struct("start", "runs")).alias("places")))
-    proposed = small_side(saved(proposed))
-    keys = ["doc_id", "text_id", "start", "runs"]
-    found = (docs.join(proposed, docs["doc_id"].eqNullSafe(proposed["_doc"]) & (docs["text_id"] == proposed["_text"]))
+    proposed, keys = proposed_windows(docs, items), list(WINDOW)
+    places = proposed.groupBy(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text")).agg(F.collect_set(F.struct("start", "runs")).alias("places"))
+    places = small_side(places, entries="places")
+    found = (docs.join(places, docs["doc_id"].eqNullSafe(places["_doc"]) & (docs["text_id"] == places["_text"]))
              .select("doc_id", "text_id", "places", word_array(F.col("text")).alias("words")))
     windows = (with_grams(found, WORDS).select("doc_id", "text_id", "grams", F.explode("places").alias("p"))
                .select("doc_id", "text_id", "p.start", "p.runs", F.slice("grams", F.col("p.start") + 1, F.col("p.runs")).alias("grams"))
@@ -77,8 +89,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, similarity: float = MIN_
 
     item_weights = counted(items, ["item_id", "runs"])
     item_prints = blocks(fingerprints(item_weights, ["item_id", "runs"]).withColumnsRenamed({"total": "item_total"}), radius)
-    near = (blocks(fingerprints(weights, keys), radius)
-            .join(item_prints.withColumnRenamed("fingerprint", "item_fingerprint"), ["runs", "block", "bits"])
+    prints = fingerprints(weights, keys)
+    asked = proposed.join(prints, [proposed[k].eqNullSafe(prints[k]) for k in keys]).select(*(proposed[k] for k in keys), "item_id", "total", "fingerprint")
+    near = (blocks(asked, radius)
+            .join(item_prints.withColumnRenamed("fingerprint", "item_fingerprint").drop("runs"), ["item_id", "block", "bits"])
             .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= radius)
             .select(*keys, "item_id", "total", "item_total").distinct())
 

@@ -95,6 +95,15 @@ def _shortened(batches, bitmap):
                     pa.array(numbers[of[part]], pa.int32())], ["short", "place", "line", "doc_id", "number"])
 
 
+def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """Each text without the lines of the given numbers; null where there are none to remove."""
+    kept = []
+    for text, numbers in zip(texts, removed):
+        gone = set(numbers.as_py() or ())
+        kept.append("\n".join(x for i, x in enumerate(text.as_py().split("\n")) if i not in gone) if gone else None)
+    return pa.array(kept, pa.string())
+
+
 def shared_halves(lines: DataFrame) -> np.ndarray:
     """Bitmap of the half keys that occur in more than one distinct line."""
     keys = (lines.where("h0 is not null").select(F.explode(F.array("h0", "h1", "h2", "h3")).alias("key"), "line").groupBy("key")
@@ -117,11 +126,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     short = texts.select("doc_id", "text").mapInArrow(
         partial(_shortened, bitmap=shared_halves(lines)), "short long, place int, line long, doc_id long, number int")
     # Whole lines meet all lines shortened to them; shortened lines meet whole ones and those cut at the same place.
-    together = Window.partitionBy("short")
-    whole = F.col("place") == WHOLE
-    earliest = F.least(F.when(whole, F.min(place).over(together)).otherwise(F.min(F.when(whole, place)).over(together)),
-                       F.min(place).over(Window.partitionBy("short", "place")))
-    near = short.select("line", earliest.alias("near")).groupBy("line").agg(F.min("near").alias("near"))
+    # A shortened line has few places but may stand for any number of lines, so its minima are grouped and joined back.
+    groups = short.groupBy("short", "place").agg(F.min(place).alias("first"), F.min("line").alias("low"), F.max("line").alias("high"))
+    together, whole = Window.partitionBy("short"), F.col("place") == WHOLE
+    earliest = (F.when(whole, F.min("first").over(together))
+                .otherwise(F.least("first", F.min(F.when(whole, F.col("first"))).over(together))))
+    shared = (groups.select("short", "place", earliest.alias("near"), (F.min("low").over(together) != F.max("high").over(together)).alias("shared"))
+              .where("shared").drop("shared"))
+    near = (short.select("short", "place", "line").join(shared, ["short", "place"])
+            .groupBy("line").agg(F.min("near").alias("near")))
     first = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     found = (first.join(near, "line", "left").withColumn("stays", F.expr("near is null or near >= first"))
              .where("times > 1 or not stays").select("line", "first", "stays"))
@@ -133,7 +146,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with every line removed that repeats an earlier one.
 
     Lines of five or more words repeat each other within one word edit, shorter
-    ones when all their words are equal. Lines without words stay.
+    ones when all their words are equal. A-Z count as a-z. Lines without words stay.
 
     ``docs`` needs doc_id (a whole number) and text; lines are split at ``\\n``.
     Earlier means a smaller doc_id, null first, then a smaller line number.
@@ -144,7 +157,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
             .select(F.col("doc_id").alias("_doc"), F.col("text_id").alias("_text"), "_numbers"))
     joined = docs.drop("removed_lines").join(
         drop, docs["doc_id"].cast("long").eqNullSafe(drop["_doc"]) & (F.xxhash64(docs["text"]) == drop["_text"]), "left")
-    kept = F.concat_ws("\n", F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_numbers", i)))
+    kept = F.arrow_udf(_without_lines, "string")(F.when(F.col("_numbers").isNotNull(), F.col("text")), "_numbers")
     return (joined.withColumn("text", F.when(F.col("_numbers").isNull(), F.col("text")).otherwise(kept))
             .withColumn("removed_lines", F.coalesce("_numbers", F.array().cast("array<int>"))).drop("_doc", "_text", "_numbers"))
 

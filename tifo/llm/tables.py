@@ -26,9 +26,11 @@ def with_package(df: DataFrame) -> DataFrame:
     return df
 
 
-def small_side(ids: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``ids`` with a broadcast hint if it has at most ``limit`` rows."""
-    return F.broadcast(ids) if ids.limit(limit + 1).count() <= limit else ids
+def small_side(ids: DataFrame, limit: int = BROADCAST_ROWS, entries: str | None = None) -> DataFrame:
+    """``ids`` with a broadcast hint if it has at most ``limit`` rows, or entries in its array column ``entries``."""
+    if entries is None:
+        return F.broadcast(ids) if ids.limit(limit + 1).count() <= limit else ids
+    return F.broadcast(ids) if (ids.agg(F.sum(F.size(entries))).first()[0] or 0) <= limit else ids
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, functions as F
 
 from tifo.llm.tables import with_package
 
-UNSEEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+UNSEEN = re.compile(r"<!--|<(script|style|noscript|template|head)\b", re.I)
 BREAK = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|blockquote|pre|hr)\b[^>]*>", re.I)
 TAG = re.compile(r"<[/!?A-Za-z][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+TITLE, TITLE_END = re.compile(r"<title\b[^>]*>", re.I), re.compile("</title", re.I)
+#: An anchor up to its address or, without one, to the end of its tag.
+LINK = re.compile(r"""<a\b[^>]*?(?:\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))|>)""", re.I)
+#: Python refuses to read whole numbers of more than 4,300 digits.
+ENDLESS_CODE = re.compile("&#[0-9]{4000,};?")
 KINDS = ("metadata", "conversion")
 
 
@@ -31,21 +34,52 @@ def digest(data: str | bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def unescaped(text: str) -> str:
+    return html.unescape(ENDLESS_CODE.sub("\ufffd", text))
+
+
+def without_unseen(page: str) -> str:
+    """The page with a space for every comment, script and other element that is not shown.
+
+    One that is never closed stays. The end of each kind is not searched for
+    again once it is missing, so the time follows the length of the page.
+    """
+    kept, done, at, endless = [], 0, 0, set()
+    while start := UNSEEN.search(page, at):
+        kind, at = (start[1] or "").lower(), start.end()
+        if kind not in endless:
+            end = re.compile(rf"</{kind}\s*>" if kind else "-->", re.I).search(page, at)
+            if end:
+                kept += [page[done:start.start()], " "]
+                done = at = end.end()
+            else:
+                endless.add(kind)
+    return "".join(kept) + page[done:]
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one block element a line."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", UNSEEN.sub(" ", page))))
+    text = without_unseen(page)
+    tags = text.rfind(">") + 1  # a tag opened after the last ">" has no end
+    text = unescaped(TAG.sub("", BREAK.sub("\n", text[:tags])) + text[tags:])
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
+def page_title(page: str) -> str | None:
+    start = TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and TITLE_END.search(page, start.end())
+    return " ".join(unescaped(page[start.end():end.start()]).split()) if end else None
+
+
 def metadata_block(status: str, page: str) -> str:
     """Fields of the metadata record: source status and headers, title and links."""
     lines = [x.strip() for x in re.split(r"\r?\n", status) if x.strip()]
     fields = [f"source-status: {lines[0]}"] if lines else []
     fields += [f"source-header: {x}" for x in lines[1:]]
-    title = TITLE.search(page)
-    if title:
-        fields.append("title: " + " ".join(html.unescape(title[1]).split()))
-    fields += ["outlink: " + "".join(html.unescape("".join(m)).split()) for m in LINK.findall(page)]
+    title = page_title(page)
+    if title is not None:
+        fields.append(f"title: {title}")
+    fields += ["outlink: " + "".join(unescaped(m[m.lastindex]).split()) for m in LINK.finditer(page + ">") if m.lastindex]
     return "".join(f"{x}\r\n" for x in fields)
 
 
