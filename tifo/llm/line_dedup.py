@@ -10,8 +10,9 @@ bound, and the place is the check of the distance. The earliest line by doc_id
 and position stays.
 
 Lines within one edit also agree on their first or last half. Only lines whose
-half occurs in another line are shortened; a bitmap of fixed size holds the
-shared halves, and a chance hit in it costs work but changes no result.
+half occurs in another line are shortened, and only what two different lines
+become is looked at further. Bitmaps of fixed size hold these shared halves and
+shortened lines; a chance hit in them costs work but changes no result.
 """
 
 from __future__ import annotations
@@ -65,13 +66,18 @@ def _lines(batches):
                                   ["line", "doc_id", "text_id", "number", "h0", "h1", "h2", "h3"])
 
 
-def _shortened(batches, bitmap):
+def marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bits = keys >> np.uint64(64 - BITMAP_BITS)
+    return ((bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def _shortened(batches, halves, wanted=None):
+    """Lines with a half in the bitmap ``halves``, whole and shortened; with ``wanted``, only results in that bitmap."""
     seen: dict[int, tuple] = {}
     for batch in batches:
         ids = batch["doc_id"]
         for rows, numbers, first, last, words, line in worded_lines(batch["text"], MIN_WORDS):
-            bits = half_keys(words, first, last) >> np.uint64(64 - BITMAP_BITS)
-            shared = ((bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1).any(axis=1)
+            shared = marked(halves, half_keys(words, first, last)).any(axis=1)
             chosen = []
             for i in np.flatnonzero(shared).tolist():  # copies of a line count once, by the earliest so far
                 doc_id = ids[int(rows[i])].as_py()
@@ -84,13 +90,15 @@ def _shortened(batches, bitmap):
             size = (last - first)[chosen]
             of = np.repeat(chosen, size)
             place = np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size)
-            short = mix(words.without(first[of], last[of], first[of] + place))
-            of = np.concatenate((chosen, of))
+            short = np.concatenate((line[chosen], mix(words.without(first[of], last[of], first[of] + place))))
+            of, place = np.concatenate((chosen, of)), np.concatenate((np.full(len(chosen), WHOLE), place))
+            if wanted is not None:
+                kept = marked(wanted, short)
+                short, of, place = short[kept], of[kept], place[kept]
             for a in range(0, len(of), 200_000):
                 part = slice(a, a + 200_000)
                 yield pa.record_batch([
-                    pa.array(np.concatenate((line[chosen], short))[part].view(np.int64)),
-                    pa.array(np.concatenate((np.full(len(chosen), WHOLE), place))[part], pa.int32()),
+                    pa.array(short[part].view(np.int64)), pa.array(place[part], pa.int32()),
                     pa.array(line[of[part]].view(np.int64)), ids.take(pa.array(rows[of[part]])),
                     pa.array(numbers[of[part]], pa.int32())], ["short", "place", "line", "doc_id", "number"])
 
@@ -104,10 +112,9 @@ def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
     return pa.array(kept, pa.string())
 
 
-def shared_halves(lines: DataFrame) -> np.ndarray:
-    """Bitmap of the half keys that occur in more than one distinct line."""
-    keys = (lines.where("h0 is not null").select(F.explode(F.array("h0", "h1", "h2", "h3")).alias("key"), "line").groupBy("key")
-            .agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high"))
+def shared_keys(lines: DataFrame) -> np.ndarray:
+    """Bitmap of the keys that more than one distinct line has, from rows (key, line)."""
+    keys = lines.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high")
     bit = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
     pieces = (keys.groupBy(F.shiftright(bit, PIECE_BITS).alias("piece"))
               .agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit((1 << PIECE_BITS) - 1))).alias("bits")).collect())
@@ -123,18 +130,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = with_package(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id"), "text"))
     lines = saved(texts.mapInArrow(_lines, "line long, doc_id long, text_id long, number int, h0 long, h1 long, h2 long, h3 long"))
     place = F.struct("doc_id", "number")
-    short = texts.select("doc_id", "text").mapInArrow(
-        partial(_shortened, bitmap=shared_halves(lines)), "short long, place int, line long, doc_id long, number int")
+    halves = shared_keys(lines.where("h0 is not null").select(F.explode(F.array("h0", "h1", "h2", "h3")).alias("key"), "line"))
+
+    def shortened(**bitmaps) -> DataFrame:
+        return texts.select("doc_id", "text").mapInArrow(partial(_shortened, halves=halves, **bitmaps),
+                                                         "short long, place int, line long, doc_id long, number int")
+
+    short = shortened(wanted=shared_keys(shortened().select(F.col("short").alias("key"), "line")))
     # Whole lines meet all lines shortened to them; shortened lines meet whole ones and those cut at the same place.
     # A shortened line has few places but may stand for any number of lines, so its minima are grouped and joined back.
-    groups = short.groupBy("short", "place").agg(F.min(place).alias("first"), F.min("line").alias("low"), F.max("line").alias("high"))
+    groups = short.groupBy("short", "place").agg(F.min(place).alias("first"))
     together, whole = Window.partitionBy("short"), F.col("place") == WHOLE
     earliest = (F.when(whole, F.min("first").over(together))
                 .otherwise(F.least("first", F.min(F.when(whole, F.col("first"))).over(together))))
-    shared = (groups.select("short", "place", earliest.alias("near"), (F.min("low").over(together) != F.max("high").over(together)).alias("shared"))
-              .where("shared").drop("shared"))
-    near = (short.select("short", "place", "line").join(shared, ["short", "place"])
-            .groupBy("line").agg(F.min("near").alias("near")))
+    shared = groups.select("short", "place", earliest.alias("near"))
+    near = short.select("short", "place", "line").join(shared, ["short", "place"]).groupBy("line").agg(F.min("near").alias("near"))
     first = lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     found = (first.join(near, "line", "left").withColumn("stays", F.expr("near is null or near >= first"))
              .where("times > 1 or not stays").select("line", "first", "stays"))
