@@ -30,3 +30,9 @@ def utc_minute(ts: Column | str) -> Column:
 
 def utc_hhmm(ts: Column | str) -> Column:
     return F.format_string("%02d:%02d", utc_hour(ts), utc_minute(ts))
+
+
+def utc_text(ts: Column | str) -> Column:
+    """Such as 2024-05-01T18:30:00Z; null for null."""
+    seconds = F.pmod(_secs(ts), F.lit(60)).cast("int")
+    return F.when(_secs(ts).isNotNull(), F.format_string("%sT%s:%02dZ", utc_date(ts).cast("string"), utc_hhmm(ts), seconds))

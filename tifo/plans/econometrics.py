@@ -307,3 +307,23 @@ def star_impact_ols(spark: SparkSession, root: str) -> DataFrame:
     """Per venue, the effect of available star players on attendance and on points
     won, from two three-term regressions."""
     return star_impact(_current(spark, root))
+
+
+def driver_effects(rows: DataFrame, fit: DataFrame) -> DataFrame:
+    """Split each fitted match's distance from its venue's mean attendance into the part
+    of each driver; ``rows`` are those that ``fit`` was made from."""
+    joined = rows.join(_ok(fit).select(*BY, "estimate", "x_mean"), list(BY))
+    parts = {term: F.element_at("estimate", _term_index(term)) * (F.col(term) - F.element_at("x_mean", _term_index(term) - 1))
+             for term in ATTENDANCE_TERMS}
+    parts["price"] = parts["price"] + parts.pop("price_sq")
+    parts["unexplained"] = F.col("attendance") - predict_expr(F.col("estimate"), ATTENDANCE_TERMS)
+    effects = F.array(*[F.struct((-F.abs(effect)).alias("order"), F.lit(name).alias("driver"), effect.alias("effect")) for name, effect in parts.items()])
+    return joined.select("match_id", F.col("venue_id").cast("int"), F.posexplode(F.array_sort(effects)).alias("place", "e")).select(
+        "match_id", "venue_id", "e.driver", "e.effect", (F.col("place") + 1).cast("int").alias("rank"))
+
+
+def attendance_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Per fitted match and driver: people added or taken away compared with the
+    venue's average match, ranked by size."""
+    current = _current(spark, root)
+    return driver_effects(attendance_fit_rows(current), attendance_fit(current))

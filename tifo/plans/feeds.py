@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import name_key
-from ..functions.timeparts import utc_date
+from ..functions.timeparts import utc_date, utc_text
 from ..functions.weather import (CLIMATE_HUMIDITY, CLIMATE_RAIN_PCT, CLIMATE_TEMP_C, CLIMATE_WIND_KPH,
                                  weather_class as classify_weather)
 from ..session import claim_output, run_path
@@ -163,3 +163,34 @@ def team_name_match(spark: SparkSession, root: str) -> DataFrame:
     the team catalogue by its first significant token."""
     t = Tables(spark, root)
     return match_names(feed_team_names(t.feed_documents), t.teams)
+
+
+def differing_fields(feed: DataFrame, club: DataFrame) -> DataFrame:
+    """One row per match of ``feed`` (``match_id`` and a feed entry ``m``) and field whose
+    value the current row of ``club`` does not share; see ``feed_reconciliation``."""
+    score = F.col("m.score.fullTime")
+    pairs = [("status", F.col("m.status"), F.col("status")),
+             ("kickoff", utc_text(feeds.kickoff_ts(F.col("m.utcDate"))), utc_text("kickoff_at")),
+             ("home_team", F.col("m.homeTeam.id"), F.col("home_team_id")), ("away_team", F.col("m.awayTeam.id"), F.col("away_team_id")),
+             ("home_goals", score["home"], F.col("home_goals")), ("away_goals", score["away"], F.col("away_goals"))]
+    fields = F.array(*[F.struct(F.lit(name).alias("field"), theirs.cast("string").alias("feed_value"), ours.cast("string").alias("club_value"))
+                       for name, theirs, ours in pairs])
+    differing = F.filter(fields, lambda f: f["feed_value"].isNotNull() & ~f["feed_value"].eqNullSafe(f["club_value"]))
+    nothing = F.lit(None).cast("string")
+    unknown = F.array(F.struct(F.lit("match").alias("field"), nothing.alias("feed_value"), nothing.alias("club_value")))
+    rows = feed.join(club.withColumn("_known", F.lit(True)), "match_id", "left")
+    return rows.select("match_id", F.inline(F.when(F.col("_known"), differing).otherwise(unknown)))
+
+
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Where results of the football service differ from the club's match table: one
+    row per match and field, with both values as text.
+
+    The newest document with a match counts. A value that the feed lacks is not
+    compared; a match that the club does not know gives one row with field 'match'."""
+    t = Tables(spark, root)
+    docs = feeds.valid_documents(t.feed_documents, ["results"]).select("doc_id", "fetched_at", F.from_json("payload", feeds.MATCH_DOC).alias("j"))
+    entries = docs.select("doc_id", "fetched_at", F.posexplode("j.matches").alias("place", "m")).where("m.id is not null")
+    newest = F.struct("fetched_at", "doc_id", -F.col("place"))
+    feed = entries.groupBy(F.col("m.id").alias("match_id")).agg(F.max_by("m", newest).alias("m"))
+    return differing_fields(feed, current_matches(t.matches))

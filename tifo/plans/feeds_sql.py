@@ -118,3 +118,23 @@ SELECT hit.name, hit.key_token, hit.team_id, coalesce(t.market_value_m, 200.0) A
        coalesce(t.league_rank, 10)::INT AS league_rank
 FROM hit LEFT JOIN teams t ON t.team_id = hit.team_id
 """
+
+FEED_RECONCILIATION_SQL = f"""
+WITH docs AS (
+  SELECT doc_id, fetched_at, from_json(json_extract(payload, '$.matches'), '{MATCH_SHAPE}') AS entries
+  FROM feed_documents WHERE endpoint = 'results' AND json_valid(payload)),
+el AS (SELECT doc_id, fetched_at, unnest(entries) AS m, generate_subscripts(entries, 1) AS place FROM docs),
+feed AS (SELECT m, m.id AS match_id FROM el WHERE m.id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY m.id ORDER BY fetched_at DESC, doc_id DESC, place) = 1),
+cur AS (SELECT * FROM matches QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY updated_at DESC) = 1),
+pairs AS (
+  SELECT match_id, 'status' AS field, m.status AS feed_value, status AS club_value FROM feed JOIN cur USING (match_id)
+  UNION ALL SELECT match_id, 'kickoff', strftime(CAST(left(m.utcDate, 19) AS TIMESTAMP), '%Y-%m-%dT%H:%M:%SZ'),
+                   strftime(CAST(kickoff_at AS TIMESTAMP), '%Y-%m-%dT%H:%M:%SZ') FROM feed JOIN cur USING (match_id)
+  UNION ALL SELECT match_id, 'home_team', m.homeTeam.id::VARCHAR, home_team_id::VARCHAR FROM feed JOIN cur USING (match_id)
+  UNION ALL SELECT match_id, 'away_team', m.awayTeam.id::VARCHAR, away_team_id::VARCHAR FROM feed JOIN cur USING (match_id)
+  UNION ALL SELECT match_id, 'home_goals', m.score.fullTime.home::VARCHAR, home_goals::VARCHAR FROM feed JOIN cur USING (match_id)
+  UNION ALL SELECT match_id, 'away_goals', m.score.fullTime.away::VARCHAR, away_goals::VARCHAR FROM feed JOIN cur USING (match_id))
+SELECT * FROM pairs WHERE feed_value IS NOT NULL AND feed_value IS DISTINCT FROM club_value
+UNION ALL SELECT match_id, 'match', NULL, NULL FROM feed ANTI JOIN cur USING (match_id)
+"""

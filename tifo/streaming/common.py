@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,21 @@ def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: i
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, not in executor memory.
+    One that resumes keeps the store that its checkpoint names."""
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
+
+
 def run_available(writer) -> None:
     """Process everything available now, then stop."""
     query = writer.trigger(availableNow=True).start()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..plans.crowd import ZONES
 from ..functions.text import normalise_token
 from ..session import run_path
-from .common import run_available, table_stream
+from .common import run_available, state_on_disk, table_stream
 
 COLUMNS = ("reading_id", "match_id", "venue_id", "gate_id", "zone", "reading_at", "minutes_to_kickoff",
            "people", "status")
@@ -31,14 +31,15 @@ def ingest_readings(spark: SparkSession, root: str, out_dir: str, checkpoint_dir
     """Stream gate readings from ``root`` into ``out_dir/readings``,
     partitioned by status ('clean' / 'quarantined'). Files may come in any
     order, so the ids seen are kept for good: a time limit would drop new
-    readings from an older file. The state store holds one id per reading."""
+    readings from an older file. The state store holds one id per reading, on disk."""
     stream = table_stream(spark, root, "gate_counts", files_per_trigger)
     deduped = stream.dropDuplicates(["reading_id"])
     rows = with_status(deduped).select(*COLUMNS)
     writer = (rows.writeStream.format("parquet").partitionBy("status")
               .option("path", f"{out_dir}/readings")
               .option("checkpointLocation", f"{checkpoint_dir}/readings"))
-    run_available(writer)
+    with state_on_disk(spark):
+        run_available(writer)
 
 
 def ingested(spark: SparkSession, out_dir: str, status: str | None = None) -> DataFrame:
