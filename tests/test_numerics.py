@@ -115,6 +115,42 @@ def test_batched_seasonal_arma_equals_one_series_fits():
         assert np.allclose(s1, sd[s], atol=1e-6)
 
 
+def test_long_seasonal_series_leave_the_step_by_step_filter(monkeypatch):
+    from tifo.operators import statespace as ss
+
+    steps = []
+    predict = ss._companion_predict
+    monkeypatch.setattr(ss, "_companion_predict", lambda *args: steps.append(1) or predict(*args))
+    rng = np.random.default_rng(5)
+    Z = rng.normal(size=(4, 3000))
+    Z[3, 1500] = np.nan
+    phi, R = ss._sarma_systems(np.array([[0.5, 0.3, 0.7, -0.4], [0.9, -0.6, 0.2, 0.5], [0.2, 1.8, 0.3, 0.1], [0.5, 0.3, 0.7, -0.4]]), 11)
+    P0 = np.eye(13) * 10.0
+    found = ss.arma_filter_batch(Z[:3], phi[:3], R[:3], P0)
+    assert len(steps) < 1500
+    mixed = ss.arma_filter_batch(Z, phi, R, P0)
+    for i in range(4):
+        preds, pvars, a_last, P_last = ss.arma_filter(Z[i], phi[i], R[i], P0, tol=0.0)
+        seen = np.isfinite(Z[i])
+        expected = (np.sum((Z[i] - preds)[seen] ** 2 / pvars[seen]), np.sum(np.log(pvars)), seen.sum(), False, a_last, P_last)
+        for one in (found, mixed) if i < 3 else (mixed,):
+            for got, want in zip(one, expected):
+                assert np.allclose(got[i], want, rtol=1e-7, atol=1e-7)
+
+
+def test_whole_series_likelihood_equals_the_filter():
+    from tifo.operators import statespace as ss
+
+    rng = np.random.default_rng(6)
+    # Regular seasons lead fits to a seasonal moving average close to -1.
+    phi, R = ss._sarma_systems(np.array([[0.5, 0.3, 0.7, -0.4], [0.9, -0.6, 1.0, -1.0], [0.2, 0.8, 0.3, 1.01], [0.0, 0.0, 0.0, 0.0]]), 11)
+    for n in (22, 700):
+        Z = rng.normal(size=(4, n))
+        expected = ss.arma_filter_batch(Z, phi, R, np.eye(13) * 10.0)[:2]
+        for got, want in zip(ss.arma_likelihood_batch(Z, phi, R, 10.0), expected):
+            assert np.allclose(got, want, rtol=1e-9)
+
+
 def test_batched_structural_fits_equal_one_series_fits():
     # Four made-up monthly series of 36 months: trend, yearly wave, noise.
     rng = np.random.default_rng(11)
