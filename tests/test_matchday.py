@@ -91,3 +91,11 @@ def test_pulse_counts_rows_once_over_batches_and_restarts(spark, scratch):
         pulse.run_pulse_stream(spark, root, table, checkpoint)
     found = pulse.read_pulse(spark, table).toPandas()
     assert_frames_match(found, duck(src, matchday_sql.MATCHDAY_PULSE_SQL), ["match_id", "window_start"])
+
+
+def test_tasks_get_a_bounded_number_of_rows(spark, monkeypatch):
+    from tifo.operators import spread
+
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    found = spread.spread_rows(spark.range(5000).withColumn("key", F.col("id") % 1000), "key")
+    assert found.rdd.getNumPartitions() == 50

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.spread import spread_rows
 from ..session import run_path
 from ..sources import published
 from ..sources.tables import Tables
@@ -54,7 +55,7 @@ def gate_queue_replay(spark: SparkSession, root: str) -> DataFrame:
     it stood, who still waited at kick-off, and for how long there was a queue."""
     t = Tables(spark, root)
     # One shuffle by gate serves the removal of re-sent readings and both groupings.
-    readings = t.gate_counts.repartition("match_id", "gate_id")
+    readings = spread_rows(t.gate_counts, "match_id", "gate_id")
     clean = crowd.classify_readings(readings, ("reading_id", *POST, "minutes_to_kickoff", "people")).where("status = 'clean'")
     return replay_queues(clean, forecasts.rostered_staff(t.rosters))
 
