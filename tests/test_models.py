@@ -43,6 +43,14 @@ def test_bounded_attendance_truncates(spark):
     assert got == [0, 50, 100, None]
 
 
+def test_training_rows_follow_the_cores(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(models, "FEW_ROWS", 100)
+    for rows, before, expected in ((90, 8, 1), (5_000, 1, cores), (5_000, 40, cores), (150, 8, 2)):
+        found = models.training_rows(spark.range(0, rows, 1, before))
+        assert found.rdd.getNumPartitions() == expected and found.count() == rows
+
+
 def test_sync_plan_lists_missing_and_small_files(spark, scratch):
     import os
 
