@@ -51,6 +51,24 @@ def test_training_rows_follow_the_cores(spark, monkeypatch):
         assert found.rdd.getNumPartitions() == expected and found.count() == rows
 
 
+def test_forests_grow_in_lots(spark, monkeypatch):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import RandomForestRegressor
+
+    rows = spark.range(400).select("id", (F.col("id") % 20).cast("double").alias("x"), (F.col("id") % 20 >= 10).cast("double").alias("y"))
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    fitted = []
+    for kind in (RandomForestClassifier, RandomForestRegressor):
+        fit = kind._fit
+        monkeypatch.setattr(kind, "_fit", lambda self, df, fit=fit: fitted.append(self.getNumTrees()) or fit(self, df))
+    monkeypatch.setattr(models, "ROWS_IN_TREES", 1200)
+    for kind in (RandomForestClassifier, RandomForestRegressor):
+        found = models.fit_and_predict(kind(labelCol="y", numTrees=8, seed=1), rows, rows)
+        assert [round(r["prediction"]) == r["y"] for r in found.collect()] == [True] * 400
+    assert fitted == [3, 3, 2] * 2
+
+
 def test_sync_plan_lists_missing_and_small_files(spark, scratch):
     import os
 
