@@ -69,6 +69,19 @@ def test_forests_grow_in_lots(spark, monkeypatch):
     assert fitted == [3, 3, 2] * 2
 
 
+def test_alike_cells_stand_for_all(spark):
+    same = [F.lit(1.0).alias(c) for c in models.ARRIVAL_FEATURES[1:]]
+    cells = spark.range(1000).select(F.when(F.col("id") < 800, "train").otherwise("test").alias("split"), F.col("id").alias("match_id"),
+                                     (F.col("id") % 2).cast("double").alias("slot"), *same, (F.col("id") % 5).cast("double").alias("lambda"))
+    cells = cells.withColumn("staff", F.col("lambda") * 2)
+    found = models.alike_cells(cells).cache()
+    train, test = found.where("split = 'train'"), found.where("split = 'test'")
+    assert train.count() <= 2 * models.ALIKE_SHARES and test.count() == 10
+    assert train.agg(F.sum("cells"), F.sum(F.col("cells") * F.col("lambda"))).first() == pytest.approx((800, 1600))
+    expected = cells.where("split = 'test'").agg(*models.metric_aggs("lambda", "slot")[1:]).first()
+    assert test.agg(*models.weighted_metrics("lambda", "slot", "cells")).first() == pytest.approx(expected)
+
+
 def test_sync_plan_lists_missing_and_small_files(spark, scratch):
     import os
 
