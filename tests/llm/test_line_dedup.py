@@ -1,9 +1,12 @@
 """Line removal against comparing every pair of lines."""
 
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from tests.conftest import tables
-from tifo.llm.line_dedup import without_repeated_lines
+from tifo.llm.line_dedup import half_keys, without_repeated_lines, worded_lines
 from tifo.llm.tables import read_table
 
 
@@ -71,3 +74,12 @@ def test_odd_rows(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(r["text"] for r in without_repeated_lines(df).collect()) == ["", line, line]
     assert without_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_memory_for_many_texts_is_bounded():
+    texts = pa.array([f"made-up line {n} of a long table\n" * 100 for n in range(3_000)])  # about 10 MB
+    tracemalloc.start()
+    lines = sum(half_keys(words, first, last).shape[0] for _, _, first, last, words, _ in worded_lines(texts, 1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert lines == 300_000 and peak < 40e6
