@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import duck
 from tests.conftest import tables
@@ -26,6 +27,14 @@ def test_outcome_leaderboard(spark):
     assert found["n_test"].nunique() == 1 and np.allclose(hits, hits.round()) and found["accuracy"].is_monotonic_decreasing
 
 
+def test_deep_trees_keep_the_node_of_each_row(spark, monkeypatch):
+    learners = []
+    monkeypatch.setattr(models, "fit_and_predict", lambda learner, train, rows: learners.append(learner) or rows.withColumn("prediction", F.lit(0.0)))
+    evaluation.outcome_leaderboard(spark, tables("sf0.01"), models.Boosting(1, 1, 0.1))
+    deep = [lr for lr in [*learners, *evaluation.contenders("y", SMALL).values()] if lr.hasParam("maxDepth") and lr.getMaxDepth() == models.MAX_TREE_DEPTH]
+    assert len(deep) == 4 and all(lr.getCacheNodeIds() for lr in deep)
+
+
 def test_stratified_folds(spark):
     rows = [(n, "win" if n % 3 else "loss") for n in range(100)]
     found = {r["match_id"]: r["fold"] for r in evaluation.stratified_folds(spark.createDataFrame(rows, "match_id long, label string"), "label", "match_id").collect()}
