@@ -69,6 +69,13 @@ def test_forests_grow_in_lots(spark, monkeypatch):
     assert fitted == [3, 3, 2] * 2
 
 
+def test_arrival_models_keep_the_node_of_each_row(spark, monkeypatch):
+    learners, whole = [], models.pipeline
+    monkeypatch.setattr(models, "pipeline", lambda features, learner: learners.append(learner) or whole(features, learner))
+    models.arrival_rate_model(spark, tables("sf0.001"))
+    assert len(learners) == 4 and all(learner.getCacheNodeIds() for learner in learners)
+
+
 def test_alike_cells_stand_for_all(spark):
     same = [F.lit(1.0).alias(c) for c in models.ARRIVAL_FEATURES[1:]]
     cells = spark.range(1000).select(F.when(F.col("id") < 800, "train").otherwise("test").alias("split"), F.col("id").alias("match_id"),
