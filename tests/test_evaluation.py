@@ -1,5 +1,7 @@
 """Leaderboards, folds, the revenue backtest and the star regressions, against figures worked out apart."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +56,19 @@ def test_task_scores_and_folds(spark):
         assert total["score"] == pytest.approx(each["score"].mean()) and total["std_score"] == pytest.approx(each["score"].std(ddof=0))
 
 
+def test_tasks_are_compared_side_by_side(spark, monkeypatch):
+    meeting = threading.Barrier(4, timeout=120)
+
+    def scores(rows, key, *_):
+        meeting.wait()
+        return rows.sparkSession.createDataFrame([("tree", 1, 0.5, 1.0), ("linear", 1, 0.7, 1.0)], "model string, n_test long, r2 double, mae double")
+
+    monkeypatch.setattr(evaluation, "task_scores", scores)
+    found = evaluation.task_leaderboards(spark, tables("sf0.01")).collect()
+    assert {(r["task"], r["model"], r["rank"]) for r in found} == {
+        (task, model, rank) for task in ("fatigue", "player_value", "sales", "merchandise") for model, rank in (("linear", 1), ("tree", 2))}
+
+
 def test_backtest_never_sees_later_months(spark):
     import datetime as dt
 
