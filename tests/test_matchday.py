@@ -72,6 +72,19 @@ def test_star_absence_agrees_with_profit_and_price_jobs(spark):
     assert np.allclose((found["profit_without"] + found["won_back"])[absent], best["best_profit"][absent])
 
 
+def test_pulse_events_carry_one_figure(spark):
+    at = F.timestamp_seconds(F.lit(1_714_588_500))
+    readings = spark.createDataFrame([(1, 7, "Retail", 5), (1, 7, "Retail", 5), (2, 7, "retail", None), (3, None, "security", 4)],
+                                     "reading_id long, match_id long, zone string, people int").withColumn("reading_at", at)
+    lines = spark.createDataFrame([(1, 7, " a1 ", 2, 1.5), (1, 7, " a1 ", 2, 1.5), (2, 7, "A1", -1, 1.25), (3, 8, "A1", 1, None), (4, 7, "B2", 1, 9.0)],
+                                  "txn_id long, match_id long, product_code string, units int, unit_price double").withColumn("sold_at", at)
+    faces = spark.createDataFrame([(1, 7, "Happy"), (2, 7, None)], "detection_id long, match_id long, emotion string").withColumn("captured_at", at)
+    products = spark.createDataFrame([("A1",)], "product_code string")
+    assert pulse.sent_events(readings, lines, products).columns == ["kind", "id", "match_id", "window_start", "amount"]
+    found = {r["match_id"]: tuple(r)[2:] for r in pulse.quarters(readings, lines, faces, products).collect()}
+    assert found == {7: (5, 1.75, 2, 150.0), 8: (0, 0.0, 0, 0.0), None: (4, 0.0, 0, 0.0)}
+
+
 def test_pulse_counts_rows_once_over_batches_and_restarts(spark, scratch):
     src, root = tables("odd"), os.path.join(scratch, "tables")
     names = ("gate_counts", "pos_transactions", "face_detections")

@@ -23,24 +23,37 @@ QUARTER_SECONDS = 900
 KEYS = ["match_id", "window_start"]
 
 
-def _event(kind: str, key: str, at: str, **values: Column) -> list[Column]:
-    """Columns of one event; figures that its source does not have are 0."""
+def _event(kind: str, key: str, at: str, amount: Column) -> list[Column]:
+    """Columns of one event. Its kind says what the amount counts; a missing amount is 0."""
     start = F.timestamp_seconds(F.floor(F.unix_seconds(at) / QUARTER_SECONDS) * QUARTER_SECONDS)
-    types = {"people": "bigint", "sales": "double", "faces": "bigint", "score": "double"}
     return [F.lit(kind).alias("kind"), F.col(key).alias("id"), "match_id", start.alias("window_start"),
-            *[F.coalesce(values.get(name, F.lit(0)), F.lit(0)).cast(kind_of).alias(name) for name, kind_of in types.items()]]
+            F.coalesce(amount, F.lit(0)).cast("double").alias("amount")]
+
+
+def sent_events(readings: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Clean readings and lines of known products, as often as they were sent.
+
+    All of them are shuffled by id to find the re-sent ones, so people and sales share
+    one column."""
+    codes = F.broadcast(products.select(F.col("product_code").alias("_code")))  # a fixed-size table
+    gates = with_status(readings).where("status = 'clean'").select(*_event("gate", "reading_id", "reading_at", F.col("people")))
+    tills = lines.join(codes, F.upper(F.trim("product_code")) == F.col("_code"), "left_semi").select(
+        *_event("till", "txn_id", "sold_at", F.col("units") * F.col("unit_price")))
+    return gates.unionByName(tills)
 
 
 def quarters(readings: DataFrame, lines: DataFrame, faces: DataFrame, products: DataFrame) -> DataFrame:
     """Sums per match and quarter of an hour over clean readings, lines of known
     products, and faces."""
-    codes = F.broadcast(products.select(F.col("product_code").alias("_code")))  # a fixed-size table
-    gates = with_status(readings).where("status = 'clean'").select(*_event("gate", "reading_id", "reading_at", people=F.col("people")))
-    tills = lines.join(codes, F.upper(F.trim("product_code")) == F.col("_code"), "left_semi").select(
-        *_event("till", "txn_id", "sold_at", sales=F.col("units") * F.col("unit_price")))
-    seen = faces.select(*_event("face", "detection_id", "captured_at", faces=F.lit(1), score=emotion_score(F.col("emotion"))))
-    events = gates.unionByName(tills).dropDuplicates(["kind", "id"]).unionByName(seen)
-    return events.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in ("people", "sales", "faces", "score")])
+    seen = faces.select(*_event("face", "detection_id", "captured_at", emotion_score(F.col("emotion"))))
+    events = sent_events(readings, lines, products).dropDuplicates(["kind", "id"]).unionByName(seen)
+
+    def amount(kind: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col("amount")).otherwise(0.0)
+
+    return events.groupBy(*KEYS).agg(
+        F.sum(amount("gate").cast("bigint")).alias("people"), F.sum(amount("till")).alias("sales"),
+        F.sum((F.col("kind") == "face").cast("bigint")).alias("faces"), F.sum(amount("face")).alias("score"))
 
 
 def keep_current(path: str):
