@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_frames_match, duck
 from tests.conftest import tables
-from tifo.plans import econometrics, feeds, matchday, matchday_sql, pricing
+from tifo.plans import crowd, econometrics, feeds, matchday, matchday_sql, pricing
 from tifo.plans.matchdata import current_matches
 from tifo.sources.feeds import MATCH_DOC
 from tifo.sources.tables import SCHEMAS, Tables
@@ -26,6 +26,20 @@ def test_queue_grows_and_is_served(spark):
     assert found == {2: (15.0, 0, 0.0, 20), 3: (0.0, None, 0.0, 0)}
 
 
+def test_panel_of_odd_readings(spark):
+    kick = 1_714_588_200
+    rows = [(7, 1, 1, "retail", -120, 5), (7, 1, 1, "retail", -106, 6), (7, 1, 2, "security", 44, 3),
+            (7, 1, 1, "retail", 45, 100), (7, 1, 9, "retail", 0, 100), (7, 1, None, "retail", 0, 100), (7, 1, 1, "retail", None, 100),  # in no cell
+            (6, 1, 1, "retail", 60, 1), (8, None, 1, "retail", 0, 1), (9, 5, 1, "retail", 0, 1)]
+    clean = spark.createDataFrame(rows, "match_id long, venue_id int, gate_id int, zone string, minutes_to_kickoff int, people int").withColumn(
+        "reading_at", F.timestamp_seconds(F.lit(kick) + 60 * F.coalesce("minutes_to_kickoff", F.lit(0)) + F.col("match_id")))
+    found = crowd.flow_panel(clean, spark.createDataFrame([(1, 2)], "venue_id int, gate_count int")).toPandas()
+    assert len(found) == 2 * 2 * 4 * 11 and found["people"].notna().all()
+    some = found[found["people"] > 0].sort_values("slot")
+    assert [tuple(r) for r in some[["match_id", "gate_id", "zone", "slot", "people", "step"]].itertuples(index=False)] == [
+        (7, 1, "retail", -120, 11, 11), (7, 2, "security", 30, 3, 21)]
+
+
 def test_field_differences(spark):
     club = spark.createDataFrame([(1, "FINISHED", "2024-05-01 18:30:00", 7, 8, 2, None), (2, "FINISHED", "2024-05-01 18:30:00", 7, 8, 0, 0)],
                                  "match_id long, status string, kick string, home_team_id int, away_team_id int, home_goals int, away_goals int")

@@ -3,6 +3,7 @@ read once, inside the checkpoint of their aggregate, not again by the plan
 the job returns."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from tifo.plans import crowd, matchstats, revenue
@@ -23,3 +24,9 @@ def physical_plan(spark, df) -> str:
 def test_large_input_is_not_scanned_again(spark, job, table):
     plan = physical_plan(spark, job(spark, tables("sf0.01")))
     assert f"{table}.parquet" not in plan
+
+
+def test_readings_are_shuffled_once_for_sums_per_gate(spark):
+    clean = crowd.clean_readings(spark, tables("sf0.01"), crowd.PANEL_COLUMNS, by=crowd.GATE)
+    plan = physical_plan(spark, clean.groupBy("match_id", "venue_id", "gate_id", "zone").agg(F.sum("people")))
+    assert plan.count("Exchange") == 1

gate_flow_panel: shuffle the readings once and join sums per gate and zone

Symptom: gate_flow_panel wrote about six times its input as shuffle data.
Evidence: over 0.04 GB it shuffled 235 MB: 99 MB by all columns to remove re-sent readings, 84 MB again for the sums per slot, and 51 MB to join 1.3 million cells with as many grid rows.
Fix: one shuffle by match and gate serves re-sent readings and sums. The sums of the eleven slots are columns of one row per match, gate and zone, and become rows after the join with the grid. Tasks get about 125,000 readings however large the table is.
Effect: at 1 GB of input CPU 527 -> 456 s, shuffle 3.60 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 2325 -> 1382 s, shuffle 21.92 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 548 -> 463 s, shuffle 3.39 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -2,8 +2,8 @@
 load and zone staffing.
 
 The readings table is the largest input. Every job here aggregates it once,
-per (match, gate, zone, slot), with a map-side partial aggregate; everything
-after that works on the panel, whose size is matches × gates × 4 × 11.
+to the sums of each (match, gate, zone); everything after that works on the
+panel, whose size is matches × gates × 4 × 11.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import normalise_token
+from ..operators.spread import spread_rows
 from ..sources.tables import Tables
 from .matchdata import current_matches
 
@@ -22,6 +23,9 @@ SLOT_MINUTES = 15
 FIRST_SLOT = -120
 N_SLOTS = 11
 SLOTS = tuple(FIRST_SLOT + SLOT_MINUTES * i for i in range(N_SLOTS))
+GATE = ("match_id", "gate_id")
+# A task removes re-sent readings and sums the rest, each in a hash table of its own.
+READINGS_PER_TASK = 125_000
 
 
 READING_COLUMNS = ("reading_id", "match_id", "venue_id", "gate_id", "zone", "reading_at", "minutes_to_kickoff",
@@ -49,8 +53,13 @@ PANEL_COLUMNS = ("reading_id", "match_id", "venue_id", "gate_id", "zone", "readi
                  "people")
 
 
-def clean_readings(spark: SparkSession, root: str, columns=READING_COLUMNS) -> DataFrame:
-    return classify_readings(Tables(spark, root).gate_counts, columns).where(F.col("status") == "clean")
+def clean_readings(spark: SparkSession, root: str, columns=READING_COLUMNS, by: tuple[str, ...] = ()) -> DataFrame:
+    """The clean readings. With ``by``, one shuffle by these columns serves both the
+    removal of re-sent readings and later sums per ``by`` and further columns."""
+    readings = Tables(spark, root).gate_counts
+    if by:
+        readings = spread_rows(readings, *by, per_task=READINGS_PER_TASK)
+    return classify_readings(readings, columns).where(F.col("status") == "clean")
 
 
 def slot_of(minutes: Column) -> Column:
@@ -66,23 +75,23 @@ def flow_panel(clean: DataFrame, venues: DataFrame, match_max: tuple[str, ...] =
     in kick-off order. Each column in ``match_max`` is added with its largest
     value over the match's clean readings.
 
-    The readings are aggregated once, to one row per non-empty cell with the
-    match's kick-off and ``match_max`` columns as partial aggregates. That
-    aggregate feeds both the per-match table that spans the grid and the
-    cells joined into it, so it is checkpointed to the shared folder: the
-    readings are scanned and shuffled once, and the cells (at most the
-    panel's size) are read twice.
+    The readings are aggregated once, to one row per match, gate and zone with a
+    sum for each slot, the match's kick-off and the ``match_max`` columns. That
+    aggregate feeds both the per-match table that spans the grid and the sums
+    joined into it, so it is checkpointed to the shared folder: the readings are
+    scanned and shuffled once. Slots become rows only after the join.
     """
     from ..session import shared_dir
 
     rows = clean.withColumn("slot", slot_of(F.col("minutes_to_kickoff")))
-    keys = ["match_id", "venue_id", "gate_id", "zone", "slot"]
+    keys = ["match_id", "venue_id", "gate_id", "zone"]
+    sums = {slot: f"_people_{i}" for i, slot in enumerate(SLOTS)}
     kickoff = F.unix_seconds("reading_at") - 60 * F.col("minutes_to_kickoff")
-    cells = rows.groupBy(*keys).agg(F.sum("people").alias("people"), F.min(kickoff).alias("_kick"),
-                                    *[F.max(c).alias(c) for c in match_max])
+    posts = rows.groupBy(*keys).agg(*[F.sum(F.when(F.col("slot") == slot, F.col("people"))).alias(name) for slot, name in sums.items()],
+                                    F.min(kickoff).alias("_kick"), *[F.max(c).alias(c) for c in match_max])
     shared_dir(clean.sparkSession)
-    cells = cells.checkpoint()
-    per_match = cells.groupBy("match_id", "venue_id").agg(F.min("_kick").alias("kickoff"),
+    posts = posts.checkpoint()
+    per_match = posts.groupBy("match_id", "venue_id").agg(F.min("_kick").alias("kickoff"),
                                                          *[F.max(c).alias(c) for c in match_max])
     # Ranks run over the per-match table (one row per match), not over readings.
     order = Window.partitionBy("venue_id").orderBy("kickoff", "match_id")
@@ -91,21 +100,21 @@ def flow_panel(clean: DataFrame, venues: DataFrame, match_max: tuple[str, ...] =
     dims = F.broadcast(venues.select("venue_id", "gate_count"))
     grid = (per_match.join(dims, "venue_id")
             .withColumn("gate_id", F.explode(F.sequence(F.lit(1), F.col("gate_count"))))
-            .withColumn("zone", F.explode(F.array(*[F.lit(z) for z in ZONES])))
-            .withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(N_SLOTS - 1))))
-            .withColumn("slot", (FIRST_SLOT + SLOT_MINUTES * F.col("_i")).cast("int")))
-    panel = grid.join(cells.select(*keys, "people"), keys, "left")
-    people = F.coalesce(F.col("people"), F.lit(0)).cast("long")
+            .withColumn("zone", F.explode(F.array(*[F.lit(z) for z in ZONES]))))
+    people = F.array(*[F.coalesce(name, F.lit(0)).cast("long") for name in sums.values()])
+    panel = grid.join(posts.select(*keys, *sums.values()), keys, "left").select(
+        *keys, "_rank", *match_max, F.posexplode(people).alias("_i", "people"))
     return panel.select(
-        "match_id", F.col("venue_id").cast("int"), F.col("gate_id").cast("int"), "zone", "slot",
-        people.alias("people"), (people / SLOT_MINUTES).alias("lambda"),
+        "match_id", F.col("venue_id").cast("int"), F.col("gate_id").cast("int"), "zone",
+        (FIRST_SLOT + SLOT_MINUTES * F.col("_i")).cast("int").alias("slot"),
+        "people", (F.col("people") / SLOT_MINUTES).alias("lambda"),
         (F.col("_i") + N_SLOTS * (F.col("_rank") - 1)).cast("int").alias("step"), *match_max)
 
 
 def gate_flow_panel(spark: SparkSession, root: str) -> DataFrame:
     """Per match, gate, zone and 15-minute slot: people and arrivals per
     minute from clean readings, the full grid filled."""
-    return flow_panel(clean_readings(spark, root, PANEL_COLUMNS), Tables(spark, root).venues)
+    return flow_panel(clean_readings(spark, root, PANEL_COLUMNS, by=GATE), Tables(spark, root).venues)
 
 
 def arrival_curve_from(panel: DataFrame, band_width: float = 0.12) -> DataFrame:
@@ -317,7 +326,7 @@ def gate_flow_sarimax(spark: SparkSession, root: str, interval: float = 0.90) ->
     from ..session import ship_package
 
     ship_package(spark)
-    panel = flow_panel(clean_readings(spark, root), Tables(spark, root).venues, REGRESSORS)
+    panel = flow_panel(clean_readings(spark, root, by=GATE), Tables(spark, root).venues, REGRESSORS)
     rows = panel.select("venue_id", "gate_id", "zone", "step", "people", *REGRESSORS)
     rows = rows.withColumn("_slice", ((F.col("gate_id") - 1) / GATES_PER_BATCH).cast("int"))
     keys = ["venue_id", "_slice"]
